@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.plans import content, rating_log
+from reelrank.plans import content, favourites, ingest, rating_log
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -40,4 +40,11 @@ JOBS: dict[str, Job] = {
     "title_status": content.title_status,
     "duplicate_titles": content.duplicate_titles,
     "catalog_csv_roundtrip": content.catalog_csv_roundtrip,
+    "drop_header_lines": ingest.drop_header_lines,
+    "load_rating_files": ingest.load_rating_files,
+    "rating_file_report": ingest.rating_file_report,
+    "resolve_favourites": favourites.resolve_favourites,
+    "title_like_search": favourites.title_like_search,
+    "new_user_candidates": favourites.new_user_candidates,
+    "add_new_users": favourites.add_new_users,
 }
