@@ -16,3 +16,22 @@ distributed batch and streaming jobs over tables:
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Pandas UDFs defined here then run on executors whether or not the package
+    is installed there.
+    """
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_ship_functions_by_value()

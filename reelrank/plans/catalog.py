@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.plans import content, favourites, ingest, rating_log
+from reelrank.plans import content, favourites, ingest, models, rating_log
+from reelrank.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,4 +48,18 @@ JOBS: dict[str, Job] = {
     "title_like_search": favourites.title_like_search,
     "new_user_candidates": favourites.new_user_candidates,
     "add_new_users": favourites.add_new_users,
+    "als_train": models.als_train,
+    "als_predict": models.als_predict,
+    "holdout_rmse": models.holdout_rmse,
+    "als_grid_search": models.als_grid_search,
+    "tune_and_evaluate": models.tune_and_evaluate,
+    "recommend_for_known_users": models.recommend_for_known_users,
+    "recommend_from_active_subset": models.recommend_from_active_subset,
+    "recommend_for_all_users": models.recommend_for_all_users,
+    "recommend_for_new_users": models.recommend_for_new_users,
+    "approx_similar_movies": content.approx_similar_movies,
+    "stream_latest_ratings": streams.stream_latest_ratings,
+    "stream_user_rating_counts": streams.stream_user_rating_counts,
+    "stream_active_users": streams.stream_active_users,
+    "refresh_recommendations_on_new_ratings": streams.refresh_recommendations_on_new_ratings,
 }

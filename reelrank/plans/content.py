@@ -130,3 +130,11 @@ def catalog_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_content_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The content catalog from a folder of zipped CSV archives."""
     return read_zipped_csv(spark, folder, SCHEMAS["movie_content"])
+
+
+def approx_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 20 nearest neighbours of every catalog movie, exact scores, pruned candidates."""
+    units = C.unit_features(fitted_features(spark, base_dir))
+    ids = table(spark, base_dir, "movie_content").select(F.col("movie_id").alias("query_movie_id"))
+    out = output_dir(spark, "approx_similar_movies", base_dir)
+    return store(C.approx_top_k_similar(units, ids, C.DEFAULT_K), f"{out}/neighbours")
