@@ -80,6 +80,19 @@ def fingerprint(rows: DataFrame, *cols: str) -> str:
     return f"{r['n']}:{r['h']}"
 
 
+def checked_fingerprint(rows: DataFrame) -> str:
+    """Fingerprint of (user_id, movie_id, rating) rows, checking in the same pass
+    that every id is a non-null 32-bit positive integer."""
+    h = F.xxhash64("user_id", "movie_id", "rating").cast("decimal(38,0)")
+    bad = ~((F.col("user_id") >= 1) & (F.col("user_id") <= MAX_ID)
+            & (F.col("movie_id") >= 1) & (F.col("movie_id") <= MAX_ID))
+    r = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h"),
+                 F.count_if(F.coalesce(bad, F.lit(True))).alias("bad")).first()
+    if r["bad"]:
+        raise ValueError(f"{r['bad']} rows have ids that are null or do not fit 32 bits")
+    return f"{r['n']}:{r['h']}"
+
+
 def fit_or_load(rows: DataFrame, params: AlsParams, model_dir: str) -> ALSModel:
     """Reuse a model saved for the same input and settings, else fit and save it.
 
@@ -89,7 +102,7 @@ def fit_or_load(rows: DataFrame, params: AlsParams, model_dir: str) -> ALSModel:
     try:
         return ALSModel.load(model_dir)
     except Exception:
-        model = fit(rows, params)
+        model = fit(rows, params, check_ids=False)
         model.write().overwrite().save(model_dir)
         return model
 
