@@ -15,15 +15,21 @@ from reelrank.sources.tables import SCHEMAS
 def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label every log row with the first failed check (null when valid).
 
-    Valid rows are written as the clean rating table and rejected rows, with
-    their reason, as the quarantine table.
+    One pass writes the labelled log partitioned by outcome: ``outcome=clean``
+    is the clean rating table and ``outcome=quarantine`` the rejected rows with
+    their reason.
     """
     labelled = R.label_ratings(table(spark, base_dir, "movie_ratings"), table(spark, base_dir, "movies"))
     out = output_dir(spark, "validate_ratings", base_dir)
-    stored = store(labelled, f"{out}/labelled")
-    store(stored.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
-    store(stored.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    return stored
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    labelled.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
+        f"{out}/ratings")
+    return spark.read.parquet(f"{out}/ratings").select(*R.RATING_COLUMNS, "reason")
+
+
+def clean_ratings(spark: SparkSession, labelled_dir: str) -> DataFrame:
+    """The clean rating table written by :func:`validate_ratings`."""
+    return spark.read.parquet(f"{labelled_dir}/outcome=clean").drop("reason")
 
 
 def merge_rating_updates(spark: SparkSession, base_dir: str) -> DataFrame:
