@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import ratings as R
+from reelrank.plans.materialize import materialized
 from reelrank.session import job_dir
 from reelrank.sources.tables import read_table
 
@@ -26,12 +27,14 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 
 def valid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid log rows, repeats kept (a filter and a semi-join, cheaper to redo than to look up)."""
     return R.valid_ratings(table(spark, base_dir, "movie_ratings"), table(spark, base_dir, "movies"))
 
 
 def current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current ratings: valid rows, latest per (user, movie)."""
-    return R.current_ratings(table(spark, base_dir, "movie_ratings"), table(spark, base_dir, "movies"))
+    """Current ratings: valid rows, latest per (user, movie); built once per distinct input."""
+    ratings, movies = table(spark, base_dir, "movie_ratings"), table(spark, base_dir, "movies")
+    return materialized(spark, "current_ratings", lambda: R.current_ratings(ratings, movies), ratings, movies)
 
 
 def split_current(spark: SparkSession, base_dir: str) -> DataFrame:

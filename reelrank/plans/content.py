@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import content as C
 from reelrank.operators import titles as TT
 from reelrank.plans.common import output_dir, store, table
+from reelrank.plans.materialize import materialized
 from reelrank.sources.archives import read_zipped_csv
 from reelrank.sources.files import read_csv, write_csv, write_json_lines
 from reelrank.sources.tables import SCHEMAS
@@ -45,10 +46,16 @@ def plot_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fitted_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The catalog's feature table, computed once and written for every similarity job."""
-    terms, n_docs = _terms(spark, base_dir)
-    out = output_dir(spark, "content_features", base_dir)
-    return store(C.content_features(terms, n_docs), f"{out}/features")
+    """The catalog's feature table, fitted once per catalog and stop-word list and
+    written for every similarity job to reuse."""
+    content = table(spark, base_dir, "movie_content")
+    stops = table(spark, base_dir, "stop_words")
+
+    def build() -> DataFrame:
+        terms, n_docs = _terms(spark, base_dir)
+        return C.content_features(terms, n_docs)
+
+    return materialized(spark, "content_features", build, content, stops)
 
 
 def content_features(spark: SparkSession, base_dir: str) -> DataFrame:

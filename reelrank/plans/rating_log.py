@@ -33,9 +33,12 @@ def clean_ratings(spark: SparkSession, labelled_dir: str) -> DataFrame:
 
 
 def merge_rating_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the log into the current-ratings table (latest rating per user and movie)."""
-    out = output_dir(spark, "merge_rating_updates", base_dir)
-    return store(current(spark, base_dir), f"{out}/current_ratings")
+    """Upsert the log into the current-ratings table (latest rating per user and movie).
+
+    The table is written once per distinct log and catalog content and reused
+    by every job that reads current ratings.
+    """
+    return current(spark, base_dir)
 
 
 def user_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
