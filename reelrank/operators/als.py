@@ -122,8 +122,13 @@ def factors_long(model: ALSModel) -> DataFrame:
 
 
 def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
-    """Rows with ``prediction`` (FLOAT) added; rows whose user or movie has no factors are dropped."""
-    return model.transform(rows)
+    """Rows with ``prediction`` (FLOAT) added; rows whose user or movie has no factors are dropped.
+
+    Id columns keep BIGINT (the model works on 32-bit ids internally).
+    """
+    scored = model.transform(rows)
+    return scored.withColumn("user_id", F.col("user_id").cast("long")).withColumn(
+        "movie_id", F.col("movie_id").cast("long"))
 
 
 def rmse_of(scored: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:
