@@ -27,6 +27,16 @@ SEED = 99
 GRID_RANKS = (8, 10, 12, 14, 16, 18, 20)
 GRID_REGS = (0.001, 0.01, 0.05, 0.1, 0.2)
 DEFAULT_BLOCKS = 10
+# Ratings per user/item block beyond the default ten blocks: the block count
+# grows with the data (not with the cluster), so a given input always gives
+# the same factors.
+RATINGS_PER_BLOCK = 1_000_000
+MAX_BLOCKS = 4000
+
+
+def blocks_for(n_ratings: int) -> int:
+    """Block count for a training set: ten, or one per million ratings when more."""
+    return int(min(MAX_BLOCKS, max(DEFAULT_BLOCKS, -(-int(n_ratings) // RATINGS_PER_BLOCK))))
 
 
 @dataclass(frozen=True)
