@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_position(df: DataFrame, order_col: str, name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Adds ``name``: the row's 1-based position in ascending ``order_col`` (unique values)."""
+def with_position(df: DataFrame, order, name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: the row's 1-based position in the global order ``order``.
+
+    ``order`` is a column name or a list of columns / sort expressions; it must
+    order rows totally (break ties with a unique key).
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
+    keys = order if isinstance(order, (list, tuple)) else [order]
+    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*keys)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.plans import content, favourites, ingest, models, rating_log
+from reelrank.plans import content, favourites, ingest, models, popularity, rating_log
 from reelrank.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -62,4 +62,6 @@ JOBS: dict[str, Job] = {
     "stream_user_rating_counts": streams.stream_user_rating_counts,
     "stream_active_users": streams.stream_active_users,
     "refresh_recommendations_on_new_ratings": streams.refresh_recommendations_on_new_ratings,
+    "item_popularity_report": popularity.item_popularity_report,
+    "recommend_popular_for_unknown_users": popularity.recommend_popular_for_unknown_users,
 }
