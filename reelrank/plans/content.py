@@ -12,7 +12,6 @@ from reelrank.plans.materialize import materialized
 from reelrank.sources.archives import read_zipped_csv
 from reelrank.sources.files import read_csv, write_csv, write_json_lines
 from reelrank.sources.tables import SCHEMAS
-from reelrank.session import ensure_checkpoint_dir
 
 # Pair rows one similarity batch may produce; the catalog job splits its query
 # side into as many batches as the estimated self-join size needs.

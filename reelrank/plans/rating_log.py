@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelrank.operators import ratings as R
 from reelrank.plans.common import current, output_dir, split_current, store, table, valid

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import scoring as S
 from reelrank.operators.topn import requested_lists, top_n_unseen
-from reelrank.plans.common import current, output_dir, requests_n, split_current, store, table, valid
+from reelrank.plans.common import current, output_dir, requests_n, store, table, valid
 from reelrank.sources.files import write_json_lines
 
 DEFAULT_RESULTS = 10

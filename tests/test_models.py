@@ -5,7 +5,6 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reelrank.operators import als, tuning
 from reelrank.plans import favourites, models, rating_log
