@@ -7,7 +7,7 @@ import pytest
 from reelrank.plans import content
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_approx_neighbours_recall_and_exact_scores(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     exact = {}
