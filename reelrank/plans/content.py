@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelrank.operators import content as C
 from reelrank.operators import titles as TT
 from reelrank.plans.common import output_dir, store, table
-from reelrank.plans.materialize import materialized
+from reelrank.plans.materialize import input_key, is_complete, mark_complete, materialized
+from reelrank.session import job_dir
 from reelrank.sources.archives import read_zipped_csv
 from reelrank.sources.files import read_csv, write_csv, write_json_lines
 from reelrank.sources.tables import SCHEMAS
@@ -44,9 +45,10 @@ def plot_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.plot_tfidf(terms, n_docs)
 
 
-def fitted_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def fitted_features(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
     """The catalog's feature table, fitted once per catalog and stop-word list and
-    written for every similarity job to reuse."""
+    written for every similarity job to reuse (``key``: the inputs' fingerprint,
+    when the caller has it)."""
     content = table(spark, base_dir, "movie_content")
     stops = table(spark, base_dir, "stop_words")
 
@@ -54,7 +56,7 @@ def fitted_features(spark: SparkSession, base_dir: str) -> DataFrame:
         terms, n_docs = _terms(spark, base_dir)
         return C.content_features(terms, n_docs)
 
-    return materialized(spark, "content_features", build, content, stops)
+    return materialized(spark, "content_features", build, content, stops, key=key)
 
 
 def content_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,17 +95,26 @@ def export_similar_movies_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def similar_movies_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 20 most similar movies of every catalog movie, written batch by batch."""
+    """The 20 most similar movies of every catalog movie, written batch by batch.
+
+    The query side is split into as many batches as the estimated self-join
+    size needs.  Each batch is marked complete after it is written, so a rerun
+    over the same catalog skips finished batches.
+    """
     content = table(spark, base_dir, "movie_content")
-    units = C.unit_features(fitted_features(spark, base_dir))
+    key = input_key(content, table(spark, base_dir, "stop_words"))
+    units = C.unit_features(fitted_features(spark, base_dir, key))
     fillers = C.lowest_ids(content, C.DEFAULT_K + 1)
     batches = C.batch_count(units, ROWS_PER_BATCH)
-    out = output_dir(spark, "similar_movies_catalog", base_dir)
+    out = job_dir(spark, "similar_movies_catalog", key, batches, C.DEFAULT_K)
     ids = content.select(F.col("movie_id").alias("query_movie_id"))
     for b in range(batches):
-        part = ids.where(F.pmod(F.xxhash64("query_movie_id"), F.lit(batches)) == b)
-        top = C.top_k_similar(units, part, fillers, C.DEFAULT_K)
-        top.write.mode("overwrite").parquet(f"{out}/neighbours/batch={b}")
+        part = f"{out}/neighbours/batch={b}"
+        if is_complete(spark, f"{out}/done/batch_{b}"):
+            continue
+        queries = ids.where(F.pmod(F.xxhash64("query_movie_id"), F.lit(batches)) == b)
+        C.top_k_similar(units, queries, fillers, C.DEFAULT_K).write.mode("overwrite").parquet(part)
+        mark_complete(spark, f"{out}/done/batch_{b}")
     return spark.read.parquet(f"{out}/neighbours").drop("batch")
 
 

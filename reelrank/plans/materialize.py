@@ -26,16 +26,33 @@ def fingerprint(df: DataFrame) -> str:
     return f"{row['n']}:{row['h']}"
 
 
-def materialized(spark: SparkSession, name: str, build: Callable[[], DataFrame],
-                 *inputs: DataFrame) -> DataFrame:
-    """``build()`` written once per distinct input content, then read back."""
-    key = "|".join(fingerprint(df) for df in inputs)
-    path = job_dir(spark, f"materialized/{name}", key)
+def input_key(*inputs: DataFrame) -> str:
+    """One key for the content of several input tables."""
+    return "|".join(fingerprint(df) for df in inputs)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when the completion marker of ``path`` has been written."""
     try:
         spark.read.parquet(f"{path}/_complete")
-        return spark.read.parquet(f"{path}/table")
+        return True
     except AnalysisException:
-        pass
-    build().write.mode("overwrite").parquet(f"{path}/table")
-    spark.createDataFrame([(key,)], "key string").coalesce(1).write.mode("overwrite").parquet(f"{path}/_complete")
+        return False
+
+
+def mark_complete(spark: SparkSession, path: str, note: str = "") -> None:
+    spark.createDataFrame([(note,)], "note string").coalesce(1).write.mode("overwrite").parquet(f"{path}/_complete")
+
+
+def materialized(spark: SparkSession, name: str, build: Callable[[], DataFrame],
+                 *inputs: DataFrame, key: str | None = None) -> DataFrame:
+    """``build()`` written once per distinct input content, then read back.
+
+    ``key`` may be given when the caller already fingerprinted the inputs.
+    """
+    key = key if key is not None else input_key(*inputs)
+    path = job_dir(spark, f"materialized/{name}", key)
+    if not is_complete(spark, path):
+        build().write.mode("overwrite").parquet(f"{path}/table")
+        mark_complete(spark, path, key)
     return spark.read.parquet(f"{path}/table")

@@ -49,3 +49,15 @@ def test_active_subset_serves_only_subset_users(spark, base):
     queries = {r["query_id"]: r["user_id"] for r in table(spark, base, "user_queries").collect()}
     assert recs
     assert {queries[r["query_id"]] for r in recs} <= subset_users
+
+
+def test_catalog_neighbours_resume_finished_batches(spark, base, monkeypatch):
+    from reelrank.operators import content as C
+    from reelrank.plans import content
+
+    first = sorted(content.similar_movies_catalog(spark, base).collect())
+    calls = []
+    real = C.top_k_similar
+    monkeypatch.setattr(C, "top_k_similar", lambda *a, **k: calls.append(1) or real(*a, **k))
+    again = sorted(content.similar_movies_catalog(spark, base).collect())
+    assert calls == [] and again == first
