@@ -39,3 +39,14 @@ def test_rating_filters_reach_the_scan(spark, base):
 def test_projection_is_pruned_at_the_scan(spark, base):
     text = plan_text(rating_log.user_rating_counts(spark, base))
     assert "ReadSchema: struct<user_id:bigint>" in text
+
+
+def test_top_k_cuts_are_applied_before_the_shuffle(spark, base):
+    from pyspark.sql import functions as F
+
+    from reelrank.operators import content as C
+
+    units = C.unit_features(content.fitted_features(spark, base))
+    queries = units.select(F.col("movie_id").alias("query_movie_id")).distinct()
+    assert "WindowGroupLimit" in plan_text(C.top_k_similar(units, queries, [1, 2], 20))
+    assert "WindowGroupLimit" in plan_text(C.approx_top_k_similar(units, queries))
