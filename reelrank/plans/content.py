@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import content as C
 from reelrank.operators import titles as TT
+from reelrank.functions.text import combine_metadata as combine
 from reelrank.plans.common import output_dir, store, table
 from reelrank.plans.materialize import input_key, is_complete, mark_complete, materialized
 from reelrank.session import job_dir
@@ -26,21 +27,24 @@ def _terms(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
 
 
 def combine_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    from reelrank.functions.text import combine_metadata as combine
+    """Each content movie's metadata text: cast names and genres joined by ',', skipping nulls."""
     content = table(spark, base_dir, "movie_content")
     return content.select("movie_id", combine(F.col("cast_names"), F.col("genres")).alias("combined"))
 
 
 def content_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of each non-stop-word token per movie and block ('meta', 'plot')."""
     return _terms(spark, base_dir)[0]
 
 
 def content_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per block and term: document frequency, and smoothed idf for plot terms."""
     terms, n_docs = _terms(spark, base_dir)
     return C.vocabulary(terms, n_docs)
 
 
 def plot_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit-length smoothed TF-IDF weights of every movie's plot terms."""
     terms, n_docs = _terms(spark, base_dir)
     return C.plot_tfidf(terms, n_docs)
 
@@ -60,6 +64,7 @@ def fitted_features(spark: SparkSession, base_dir: str, key: str | None = None)
 
 
 def content_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored feature table behind content similarity, with each movie's vector length."""
     return fitted_features(spark, base_dir)
 
 
@@ -126,14 +131,17 @@ def cosine_similarity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def title_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each title request resolved to the lowest content id with an equal lower-cased title."""
     return TT.lookup_titles(table(spark, base_dir, "title_queries"), table(spark, base_dir, "movie_content"))
 
 
 def title_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """'found' or 'Movie not in Database' for every title request."""
     return TT.title_status(title_lookup(spark, base_dir))
 
 
 def duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles shared by several content ids, which make lookups ambiguous, and the id a lookup picks."""
     return TT.duplicate_titles(table(spark, base_dir, "movie_content"))
 
 

@@ -41,10 +41,12 @@ def merge_rating_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per user in the rating log, every row counting."""
     return R.user_rating_counts(table(spark, base_dir, "movie_ratings"))
 
 
 def active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users above each activity threshold (500 and 100 rows), with their counts."""
     return R.active_users(table(spark, base_dir, "movie_ratings"))
 
 
@@ -66,6 +68,7 @@ def active_user_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_ratings_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log rows that arrived more than a day after the rating, with the delay in days."""
     return R.late_ratings(table(spark, base_dir, "movie_ratings"))
 
 
@@ -92,14 +95,17 @@ def preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct users, rated movies, catalog movies and catalog titles, as one row."""
     return R.distinct_keys(table(spark, base_dir, "movie_ratings"), table(spark, base_dir, "movies"))
 
 
 def approx_distinct_raters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie (HyperLogLog++, about 1% error)."""
     return R.approx_distinct_raters(table(spark, base_dir, "movie_ratings"))
 
 
 def catalog_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies rated but missing from the catalog, and catalog movies nobody rated."""
     return R.catalog_coverage(table(spark, base_dir, "movies"), table(spark, base_dir, "movie_ratings"))
 
 

@@ -68,6 +68,7 @@ def actual_vs_predicted(spark: SparkSession, base_dir: str, user_factors: DataFr
 
 def holdout_rmse_with_factors(spark: SparkSession, base_dir: str, user_factors: DataFrame,
                               item_factors: DataFrame) -> DataFrame:
+    """RMSE of a factor model on the held-out log rows, with scored and unscored counts."""
     return S.holdout_error(_test_rows(spark, base_dir), user_factors, item_factors)
 
 
