@@ -60,13 +60,20 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
+# Version of the layout of everything jobs keep below the shared folder
+# (tables, models, grid cells, stream checkpoints).  Changing the layout means
+# changing this number, so state written in an older layout is never resumed.
+STATE_LAYOUT = 3
+
+
 def job_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
     """A stable folder for one job and one input, below the shared folder.
 
     The same job over the same input finds the same folder again, which is
     what lets interrupted jobs resume instead of starting over.
     """
-    digest = hashlib.sha1("|".join(str(p) for p in key_parts).encode("utf-8")).hexdigest()[:16]
+    parts = [f"layout={STATE_LAYOUT}", *(str(p) for p in key_parts)]
+    digest = hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/reelrank/{job}/{digest}"
 
 
