@@ -73,3 +73,16 @@ def test_activity_filter_uses_each_users_own_count(spark):
     rows = [(u, 10, 3.0, ts(i), ts(i)) for i, u in enumerate([7, 8, 8, 8, 9, 9])]
     got = R.active_users(frame(spark, rows), thresholds=(2,)).collect()
     assert [(r["user_id"], r["n_ratings"]) for r in got] == [(8, 3)]
+
+
+def test_split_bucket_equals_md5_of_the_pair_text(spark):
+    import hashlib
+    import random
+
+    rng = random.Random(11)
+    pairs = [(rng.randint(1, 2 ** 31 - 1), rng.randint(1, 2 ** 31 - 1)) for _ in range(300)] + [(1, 1), (7, 31)]
+    df = spark.createDataFrame(pairs, "user_id long, movie_id long")
+    got = {(r["user_id"], r["movie_id"]): r["bucket"] for r in R.with_split(df).collect()}
+    for u, m in pairs:
+        digest = hashlib.md5(f"99:{u}:{m}".encode()).hexdigest()
+        assert got[(u, m)] == int(digest[:8], 16) % 10
