@@ -130,7 +130,11 @@ def distinct_keys(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                          ["n_users", "n_rated_movies", "n_catalog_movies", "n_titles"]])
 
 
-def approx_distinct_raters(ratings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per movie, in one pass with small state."""
+def approx_distinct_raters(ratings: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct users per movie, in one pass with small state.
+
+    At 2% relative standard deviation each movie's sketch holds 4,096 registers
+    (about 3 KB); small counts are nearly exact.
+    """
     return ratings.groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", rsd=relative_sd).cast("long").alias("n_raters_approx"))

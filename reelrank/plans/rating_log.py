@@ -100,7 +100,7 @@ def distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog++, about 1% error)."""
+    """Estimated distinct raters per movie (HyperLogLog++, about 2% standard error)."""
     return R.approx_distinct_raters(table(spark, base_dir, "movie_ratings"))
 
 

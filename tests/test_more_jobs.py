@@ -10,12 +10,14 @@ from reelrank.plans.common import current, table
 from reelrank.streaming import jobs as S
 
 
-@pytest.fixture(scope="module")
-def base():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01"])
+def base(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
-def test_distinct_rater_estimates_are_within_bounds(spark, base):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_distinct_rater_estimates_are_within_bounds(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     exact = {r["movie_id"]: r["n"] for r in table(spark, base, "movie_ratings").groupBy("movie_id")
              .agg(F.count_distinct("user_id").alias("n")).collect()}
     approx = {r["movie_id"]: r["n_raters_approx"] for r in rating_log.approx_distinct_raters(spark, base).collect()}
