@@ -11,9 +11,9 @@ from reelrank.plans import favourites, models, rating_log
 from reelrank.plans.common import current, split_current
 
 
-@pytest.fixture(scope="module")
-def base():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def check_lists(rows, key):
