@@ -138,3 +138,16 @@ def approx_distinct_raters(ratings: DataFrame, relative_sd: float = 0.02) -> Dat
     """
     return ratings.groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", rsd=relative_sd).cast("long").alias("n_raters_approx"))
+
+
+def random_split(current: DataFrame, weights=(6.0, 2.0, 2.0), seed: int = 99) -> dict[str, DataFrame]:
+    """Train / validation / test by ``DataFrame.randomSplit``.
+
+    Proportions match the weights, but membership depends on how the input is
+    partitioned and ordered, so the same ratings can split differently on
+    another cluster.  :func:`with_split` (a seeded hash of the pair) is the
+    default for that reason; this variant is kept for comparison runs.
+    """
+    ordered = current.sortWithinPartitions("user_id", "movie_id")
+    train, validation, test = ordered.randomSplit(list(weights), seed)
+    return {"train": train, "validation": validation, "test": test}

@@ -86,3 +86,13 @@ def test_split_bucket_equals_md5_of_the_pair_text(spark):
     for u, m in pairs:
         digest = hashlib.md5(f"99:{u}:{m}".encode()).hexdigest()
         assert got[(u, m)] == int(digest[:8], 16) % 10
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    pairs = spark.range(0, 3000).select((F.col("id") % 101 + 1).alias("user_id"),
+                                        (F.col("id") + 7).alias("movie_id"), F.lit(3.0).alias("rating"))
+    parts = R.random_split(pairs)
+    keys = {name: {(r["user_id"], r["movie_id"]) for r in df.collect()} for name, df in parts.items()}
+    assert sum(len(v) for v in keys.values()) == 3000
+    assert len(keys["train"] | keys["validation"] | keys["test"]) == 3000
+    assert 0.5 < len(keys["train"]) / 3000 < 0.7
