@@ -26,9 +26,16 @@ def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ratings").select(*R.RATING_COLUMNS, "reason")
 
 
-def clean_ratings(spark: SparkSession, labelled_dir: str) -> DataFrame:
-    """The clean rating table written by :func:`validate_ratings`."""
-    return spark.read.parquet(f"{labelled_dir}/outcome=clean").drop("reason")
+def clean_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean rating table written by :func:`validate_ratings` for ``base_dir``."""
+    out = output_dir(spark, "validate_ratings", base_dir)
+    return spark.read.parquet(f"{out}/ratings/outcome=clean").select(*R.RATING_COLUMNS)
+
+
+def quarantined_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rejected rows, with their reason, written by :func:`validate_ratings`."""
+    out = output_dir(spark, "validate_ratings", base_dir)
+    return spark.read.parquet(f"{out}/ratings/outcome=quarantine").select(*R.RATING_COLUMNS, "reason")
 
 
 def merge_rating_updates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -63,3 +63,14 @@ def test_catalog_neighbours_resume_finished_batches(spark, base, monkeypatch):
     monkeypatch.setattr(C, "top_k_similar", lambda *a, **k: calls.append(1) or real(*a, **k))
     again = sorted(content.similar_movies_catalog(spark, base).collect())
     assert calls == [] and again == first
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, base):
+    from reelrank.plans.common import valid
+
+    labelled = rating_log.validate_ratings(spark, base)
+    clean = rating_log.clean_ratings(spark, base)
+    rejected = rating_log.quarantined_ratings(spark, base)
+    assert clean.count() + rejected.count() == labelled.count() == table(spark, base, "movie_ratings").count()
+    assert sorted(clean.collect()) == sorted(valid(spark, base).collect())
+    assert rejected.where("reason IS NULL").count() == 0
