@@ -151,3 +151,19 @@ def random_split(current: DataFrame, weights=(6.0, 2.0, 2.0), seed: int = 99) ->
     ordered = current.sortWithinPartitions("user_id", "movie_id")
     train, validation, test = ordered.randomSplit(list(weights), seed)
     return {"train": train, "validation": validation, "test": test}
+
+
+def activity_histogram(ratings: DataFrame) -> DataFrame:
+    """Users and log rows per power-of-two bucket of rows per user.
+
+    Bucket k holds users with 2^k to 2^(k+1) - 1 rows (every row counting);
+    ``min_rows`` and ``max_rows`` bound it.  Used to pick activity thresholds
+    from the data.
+    """
+    counts = user_rating_counts(ratings)
+    bucket = F.floor(F.log2(F.col("n_ratings"))).cast("int")
+    return (counts.groupBy(bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n_users"), F.sum("n_ratings").cast("long").alias("n_rows"))
+            .select("bucket", F.pow(F.lit(2), F.col("bucket")).cast("long").alias("min_rows"),
+                    (F.pow(F.lit(2), F.col("bucket") + 1).cast("long") - 1).alias("max_rows"),
+                    "n_users", "n_rows"))

@@ -63,5 +63,6 @@ JOBS: dict[str, Job] = {
     "stream_active_users": streams.stream_active_users,
     "refresh_recommendations_on_new_ratings": streams.refresh_recommendations_on_new_ratings,
     "item_popularity_report": popularity.item_popularity_report,
+    "user_activity_histogram": rating_log.user_activity_histogram,
     "recommend_popular_for_unknown_users": popularity.recommend_popular_for_unknown_users,
 }

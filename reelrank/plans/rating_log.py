@@ -74,6 +74,11 @@ def active_user_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return result
 
 
+def user_activity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users and rows per power-of-two bucket of rows per user, to choose activity thresholds."""
+    return R.activity_histogram(table(spark, base_dir, "movie_ratings"))
+
+
 def late_ratings_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log rows that arrived more than a day after the rating, with the delay in days."""
     return R.late_ratings(table(spark, base_dir, "movie_ratings"))
