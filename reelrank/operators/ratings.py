@@ -93,9 +93,14 @@ def active_users(ratings: DataFrame, thresholds=ACTIVITY_THRESHOLDS) -> DataFram
             .select(F.col("threshold").cast("int"), "user_id", "n_ratings"))
 
 
-def active_user_rows(ratings: DataFrame, threshold: int) -> DataFrame:
-    """Every row, unchanged, of users with strictly more than ``threshold`` rows."""
-    heavy = user_rating_counts(ratings).where(F.col("n_ratings") > threshold).select("user_id")
+def active_user_rows(ratings: DataFrame, threshold: int, counts: DataFrame | None = None) -> DataFrame:
+    """Every row, unchanged, of users with strictly more than ``threshold`` rows.
+
+    ``counts`` (from :func:`user_rating_counts`) may be passed to reuse one
+    count over several thresholds.
+    """
+    counts = counts if counts is not None else user_rating_counts(ratings)
+    heavy = counts.where(F.col("n_ratings") > threshold).select("user_id")
     return ratings.join(heavy, on="user_id", how="left_semi")
 
 

@@ -62,11 +62,15 @@ def active_user_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     ratings = table(spark, base_dir, "movie_ratings")
     out = output_dir(spark, "active_user_ratings", base_dir)
     schema = SCHEMAS["movie_ratings"]
+    counts = R.user_rating_counts(ratings).persist()  # one small row per user, shared by both cuts
+    try:
+        for threshold in R.ACTIVITY_THRESHOLDS:
+            write_csv(R.active_user_rows(ratings, threshold, counts), f"{out}/ratings_greater_{threshold}")
+    finally:
+        counts.unpersist()
     parts = []
     for threshold in R.ACTIVITY_THRESHOLDS:
-        path = f"{out}/ratings_greater_{threshold}"
-        write_csv(R.active_user_rows(ratings, threshold), path)
-        back = read_csv(spark, path, schema)
+        back = read_csv(spark, f"{out}/ratings_greater_{threshold}", schema)
         parts.append(back.select(F.lit(threshold).cast("int").alias("threshold"), *schema.fieldNames()))
     result = parts[0]
     for p in parts[1:]:
