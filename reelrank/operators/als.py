@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def fit(rows: DataFrame, params: AlsParams = AlsParams(), check_ids: bool = True
 
 def fingerprint(rows: DataFrame, *cols: str) -> str:
     """Content fingerprint of a table: row count and an order-free hash sum."""
-    h = F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")
+    h = F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols]).cast("decimal(38,0)")
     r = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
     return f"{r['n']}:{r['h']}"
 
@@ -93,7 +94,7 @@ def fingerprint(rows: DataFrame, *cols: str) -> str:
 def checked_fingerprint(rows: DataFrame) -> str:
     """Fingerprint of (user_id, movie_id, rating) rows, checking in the same pass
     that every id is a non-null 32-bit positive integer."""
-    h = F.xxhash64("user_id", "movie_id", "rating").cast("decimal(38,0)")
+    h = F.xxhash64("user_id", "movie_id", "rating", F.col("rating").isNull()).cast("decimal(38,0)")
     bad = ~((F.col("user_id") >= 1) & (F.col("user_id") <= MAX_ID)
             & (F.col("movie_id") >= 1) & (F.col("movie_id") <= MAX_ID))
     r = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h"),
@@ -110,11 +111,12 @@ def fit_or_load(rows: DataFrame, params: AlsParams, model_dir: str) -> ALSModel:
     settings, so a saved model is only ever reused for identical work.
     """
     try:
-        return ALSModel.load(model_dir)
-    except Exception:
+        rows.sparkSession.read.parquet(f"{model_dir}/itemFactors").schema
+    except AnalysisException:  # not saved yet, or only in part: the item factors are written last
         model = fit(rows, params, check_ids=False)
         model.write().overwrite().save(model_dir)
         return model
+    return ALSModel.load(model_dir)
 
 
 def factor_tables(model: ALSModel) -> tuple[DataFrame, DataFrame]:

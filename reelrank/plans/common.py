@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,13 @@ def output_dir(spark: SparkSession, job: str, base_dir: str) -> str:
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Write a table as Parquet (overwriting) and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a table as Parquet in a new folder below ``path`` and return it read back.
+
+    Tables returned by earlier runs stay readable.
+    """
+    run = f"{path}/run={uuid4().hex}"
+    df.write.parquet(run)
+    return df.sparkSession.read.schema(df.schema).parquet(run)
 
 
 def valid(spark: SparkSession, base_dir: str) -> DataFrame:

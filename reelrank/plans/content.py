@@ -14,6 +14,7 @@ from reelrank.session import job_dir
 from reelrank.sources.archives import read_zipped_csv
 from reelrank.sources.files import read_csv, write_csv, write_json_lines
 from reelrank.sources.tables import SCHEMAS
+from reelrank.stored import written
 
 # Pair rows one similarity batch may produce; the catalog job splits its query
 # side into as many batches as the estimated self-join size needs.
@@ -91,9 +92,9 @@ def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_similar_movies_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Similar-movie results as records named Movie_Id, Name (lower-cased title) and Genres."""
-    rows = _similar_for_titles(spark, base_dir).select(
+    rows = written(_similar_for_titles(spark, base_dir).select(
         "query_id", "rank", F.col("movie_id").alias("Movie_Id"), F.lower("title").alias("Name"),
-        F.col("genres").alias("Genres"))
+        F.col("genres").alias("Genres")), "similar-movies")
     out = output_dir(spark, "export_similar_movies_json", base_dir)
     write_json_lines(rows, f"{out}/similar_movies_json")
     return rows

@@ -20,8 +20,11 @@ from reelrank.session import job_dir
 
 
 def fingerprint(df: DataFrame) -> str:
-    """Row count and the sum of per-row xxhash64 values over all columns."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    """Row count and the sum of per-row xxhash64 values over all columns.
+
+    The hash skips nulls, so which columns are null is hashed too.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)")
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
     return f"{row['n']}:{row['h']}"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.operators import ratings as R
 from reelrank.plans.common import current, output_dir, split_current, store, table, valid
@@ -23,19 +24,24 @@ def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     labelled.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
         f"{out}/ratings")
-    return spark.read.parquet(f"{out}/ratings").select(*R.RATING_COLUMNS, "reason")
+    return _validated(spark, base_dir).select(*R.RATING_COLUMNS, "reason")
+
+
+def _validated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled log as written; an outcome that no row had is no partition, so the schema is declared."""
+    schema = StructType(SCHEMAS["movie_ratings"].fields).add("reason", "string").add("outcome", "string")
+    out = output_dir(spark, "validate_ratings", base_dir)
+    return spark.read.schema(schema).parquet(f"{out}/ratings")
 
 
 def clean_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean rating table written by :func:`validate_ratings` for ``base_dir``."""
-    out = output_dir(spark, "validate_ratings", base_dir)
-    return spark.read.parquet(f"{out}/ratings/outcome=clean").select(*R.RATING_COLUMNS)
+    return _validated(spark, base_dir).where("outcome = 'clean'").select(*R.RATING_COLUMNS)
 
 
 def quarantined_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rejected rows, with their reason, written by :func:`validate_ratings`."""
-    out = output_dir(spark, "validate_ratings", base_dir)
-    return spark.read.parquet(f"{out}/ratings/outcome=quarantine").select(*R.RATING_COLUMNS, "reason")
+    return _validated(spark, base_dir).where("outcome = 'quarantine'").select(*R.RATING_COLUMNS, "reason")
 
 
 def merge_rating_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,15 +155,21 @@ def _requested_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "user_queries").select("query_id", "user_id")
 
 
+def _requested_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid rows of the requested users only, so nothing later handles the rest of the log."""
+    users = _requested_users(spark, base_dir).select("user_id").distinct()
+    return valid(spark, base_dir).join(users, on="user_id", how="left_semi")
+
+
 def user_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct movies each requested user rated in valid rows."""
-    pairs = valid(spark, base_dir).select("user_id", "movie_id").distinct()
+    pairs = _requested_ratings(spark, base_dir).select("user_id", "movie_id").distinct()
     return _requested_users(spark, base_dir).join(pairs, on="user_id").select("query_id", "movie_id")
 
 
 def user_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """'found' when the requested user has a valid row, else 'User not found'."""
-    users = valid(spark, base_dir).select("user_id").distinct().withColumn("_known", F.lit(True))
+    users = _requested_ratings(spark, base_dir).select("user_id").distinct().withColumn("_known", F.lit(True))
     return (_requested_users(spark, base_dir).join(users, on="user_id", how="left")
             .select("query_id", F.when(F.col("_known"), F.lit("found"))
                     .otherwise(F.lit("User not found")).alias("status")))
@@ -166,7 +178,7 @@ def user_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def unseen_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request of a known user: movies rated and catalog movies left to score."""
     n_movies = table(spark, base_dir, "movies").select("movie_id").distinct().count()
-    rated = (valid(spark, base_dir).groupBy("user_id")
+    rated = (_requested_ratings(spark, base_dir).groupBy("user_id")
              .agg(F.count_distinct("movie_id").alias("n_rated")))
     return (_requested_users(spark, base_dir).join(rated, on="user_id")
             .select("query_id", F.col("n_rated").cast("long"),

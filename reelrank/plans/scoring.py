@@ -13,6 +13,7 @@ from reelrank.operators import scoring as S
 from reelrank.operators.topn import requested_lists, top_n_unseen
 from reelrank.plans.common import current, output_dir, requests_n, store, table, valid
 from reelrank.sources.files import write_json_lines
+from reelrank.stored import written
 
 DEFAULT_RESULTS = 10
 
@@ -25,8 +26,9 @@ def _catalog_items(spark: SparkSession, base_dir: str, item_factors: DataFrame)
 def recommend_with_factors(spark: SparkSession, base_dir: str, user_factors: DataFrame,
                            item_factors: DataFrame) -> DataFrame:
     """Each user request's n best unrated catalog movies with titles, by predicted score."""
-    seen = valid(spark, base_dir).select("user_id", "movie_id").distinct()
     reqs = requests_n(table(spark, base_dir, "user_queries"), DEFAULT_RESULTS).select("query_id", "user_id", "n")
+    seen = (valid(spark, base_dir).select("user_id", "movie_id")
+            .join(reqs.select("user_id").distinct(), on="user_id", how="left_semi").distinct())
     items = _catalog_items(spark, base_dir, item_factors)
     top = top_n_unseen(reqs.select("user_id", "n"), user_factors, items, seen)
     movies = table(spark, base_dir, "movies").select("movie_id", "title")
@@ -77,8 +79,8 @@ def export_user_recommendations_json(spark: SparkSession, base_dir: str, user_fa
     """Per request: its ranked titles as a JSON map text and as 'rank: title' labels."""
     lists = recommend_with_factors(spark, base_dir, user_factors, item_factors)
     users = table(spark, base_dir, "user_queries").select("query_id", "user_id")
-    published = S.rank_title_json(lists, "query_id").join(users, on="query_id").select(
-        "query_id", "user_id", "recommendations", "labels")
+    published = written(S.rank_title_json(lists, "query_id").join(users, on="query_id").select(
+        "query_id", "user_id", "recommendations", "labels"), "user-recommendations")
     out = output_dir(spark, "export_user_recommendations_json", base_dir)
     write_json_lines(published, f"{out}/user_recommendations_json")
     return published
