@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "holdout_rmse": models.holdout_rmse,
     "als_grid_search": models.als_grid_search,
     "tune_and_evaluate": models.tune_and_evaluate,
+    "recommend_with_tuned_model": models.recommend_with_tuned_model,
     "recommend_for_known_users": models.recommend_for_known_users,
     "recommend_from_active_subset": models.recommend_from_active_subset,
     "recommend_for_all_users": models.recommend_for_all_users,

@@ -29,7 +29,7 @@ def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """The labelled log as written; an outcome that no row had is no partition, so the schema is declared."""
-    schema = StructType(SCHEMAS["movie_ratings"].fields).add("reason", "string").add("outcome", "string")
+    schema = StructType([*SCHEMAS["movie_ratings"].fields]).add("reason", "string").add("outcome", "string")
     out = output_dir(spark, "validate_ratings", base_dir)
     return spark.read.schema(schema).parquet(f"{out}/ratings")
 
