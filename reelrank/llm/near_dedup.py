@@ -29,6 +29,7 @@ from reelrank.stored import written
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # two documents of similarity 0.8 miss each other in all bands once in 20,000 times
+FILTER_BITS = 1 << 26  # 8 MB, the bound of what is broadcast to find candidates' texts
 # Arrival times are compared in steps: processors may differ in a logarithm's last bit.
 _STEPS = 2.0 ** 40
 
@@ -90,7 +91,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         row, element, weight = shingles(batch["text"])
         signature = dart_signatures(row, element, weight, batch.num_rows, BANDS * ROWS).astype(np.uint64)
-        band = np.zeros((batch.num_rows, BANDS), dtype=np.uint64)
+        band = np.tile(np.arange(BANDS, dtype=np.uint64), (batch.num_rows, 1))
         for i in range(ROWS):
             band = mix(band + signature[:, i::ROWS])
         has_words = np.bincount(row, minlength=batch.num_rows) > 0
@@ -115,12 +116,28 @@ def _similar(threshold: float):
     return compare
 
 
+def _possible(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``node`` may be in ``wanted``, which has each node once: none is missed.
+
+    A bitmap of hashed nodes travels to the rows, so most texts need no shuffle.  Its
+    size is fixed: hundreds of millions of nodes fill it, and then more rows pass.
+    """
+    chunk = 1 << 15  # bits in one row of the bitmap
+    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    place = slot % chunk
+    bitmap = wanted.groupBy(F.floor(slot / chunk).alias("_chunk")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bitmap), (F.floor(slot / chunk) == F.col("_chunk")) & (F.getbit(byte, place % 8) == 1))
+            .select(*rows.columns))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node and label for every node of ``edges`` (a, b): the smallest node it is connected with.
 
     Each round takes the smallest label around a node, then that label's own label.
     """
-    both = written(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
+    there, back = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = written(edges.select(F.explode(F.array(there, back)).alias("edge")).select("edge.*"), "edges")
     labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("label")), "labels")
     while True:
         around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))
@@ -145,14 +162,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     node = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("node")
     signed = written(docs.select(node, "text").mapInArrow(_bands, "node binary, bands array<bigint>")
                      .groupBy("node").agg(F.first("bands").alias("bands")), "signatures")
-    keys = signed.select("node", F.posexplode("bands").alias("band", "key"))
-    buckets = (keys.groupBy("band", "key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
+    keys = signed.select("node", F.explode("bands").alias("key"))
+    buckets = (keys.groupBy("key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
                .where("n > 1").drop("n"))
-    pairs = written(keys.join(buckets, ["band", "key"]).where("node != first")
+    pairs = written(keys.join(buckets, "key").where("node != first")
                     .select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "pairs")
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = written(docs.select(node, "text").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
+    wanted = written(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted")
+    texts = written(_possible(docs.select(node, "text"), wanted).join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
     compared = (pairs.join(texts.withColumnRenamed("node", "a"), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("other_text")), "b")
                 .select("a", "b", "text", "other_text"))
