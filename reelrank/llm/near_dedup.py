@@ -8,7 +8,7 @@ documents agree in a coordinate with a probability equal to their weighted
 Jaccard similarity, and only about k log k darts are thrown for k coordinates.
 
 Documents that agree in all coordinates of a band share a bucket.  Every member
-is compared with the bucket's first document only, so candidates grow with the
+is compared with the bucket's first and last document, so candidates grow with the
 documents and not with their pairs; similar documents share many bands with
 different company, which gives a pair many chances to meet.  Texts decide in
 the end: a link needs an exact similarity of the threshold.  Linked documents
@@ -163,10 +163,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = written(docs.select(node, "text").mapInArrow(_bands, "node binary, bands array<bigint>")
                      .groupBy("node").agg(F.first("bands").alias("bands")), "signatures")
     keys = signed.select("node", F.explode("bands").alias("key"))
-    buckets = (keys.groupBy("key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").drop("n"))
-    pairs = written(keys.join(buckets, "key").where("node != first")
-                    .select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "pairs")
+    buckets = (keys.groupBy("key").agg(F.array(F.min("node"), F.max("node")).alias("ends"))
+               .where("ends[0] != ends[1]"))
+    pairs = written(keys.join(buckets, "key").select("node", F.explode("ends").alias("end")).where("node != end")
+                    .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct(), "pairs")
 
     wanted = written(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted")
     texts = written(_possible(docs.select(node, "text"), wanted).join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
