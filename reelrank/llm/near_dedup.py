@@ -169,7 +169,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                     .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct(), "pairs")
 
     wanted = written(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted")
-    texts = written(_possible(docs.select(node, "text"), wanted).join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
+    # An inner join: Spark would move a semi-join ahead of the bitmap.
+    texts = written(_possible(docs.select(node, "text"), wanted).join(wanted, "node")
+                    .dropDuplicates(["node"]), "texts")
     compared = (pairs.join(texts.withColumnRenamed("node", "a"), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("other_text")), "b")
                 .select("a", "b", "text", "other_text"))
