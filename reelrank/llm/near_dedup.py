@@ -8,11 +8,15 @@ documents agree in a coordinate with a probability equal to their weighted
 Jaccard similarity, and only about k log k darts are thrown for k coordinates.
 
 Documents that agree in all coordinates of a band share a bucket.  Every member
-is compared with the bucket's first and last document, so candidates grow with the
-documents and not with their pairs; similar documents share many bands with
-different company, which gives a pair many chances to meet.  Texts decide in
-the end: a link needs an exact similarity of the threshold.  Linked documents
-form a class.
+meets the bucket's first and last document, so candidates grow with the documents
+and not with their pairs.  Signatures rule out most pairs that are not similar;
+texts decide the rest: a link needs an exact similarity of the threshold.  Linked
+documents form a class.
+
+Large groups are mostly one class after that.  Buckets that still hold several
+classes are then put in other orders, a different one for each bucket, and members
+meet the ends that are not of their class.  Similar documents share many buckets,
+so they have many chances to meet.  The search ends when a turn finds no new link.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from reelrank.stored import written
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # two documents of similarity 0.8 miss each other in all bands once in 20,000 times
+# Of all coordinates, documents of similarity 0.8 agree in fewer once in a million times.
+LEAST_AGREEING = 0.6
 FILTER_BITS = 1 << 26  # 8 MB, the bound of what is broadcast to find candidates' texts
 # Arrival times are compared in steps: processors may differ in a logarithm's last bit.
 _STEPS = 2.0 ** 40
@@ -97,7 +103,19 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         has_words = np.bincount(row, minlength=batch.num_rows) > 0
         lists = pa.ListArray.from_arrays(
             np.append(0, np.cumsum(has_words * BANDS)).astype(np.int32), band[has_words].ravel().view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch["node"], lists], ["node", "bands"])
+        sketch = (mix(signature) & np.uint64(255)).astype(np.uint8)  # a byte for each coordinate
+        ends = np.arange(batch.num_rows + 1, dtype=np.int32) * sketch.shape[1]
+        sketches = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(sketch)])
+        yield pa.RecordBatch.from_arrays([batch["node"], lists, sketches], ["node", "bands", "sketch"])
+
+
+def _agreeing(least: float):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+                    for c in ("sketch", "other_sketch"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least))
+    return compare
 
 
 def _similar(threshold: float):
@@ -151,6 +169,37 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _meetings(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each member (key, node, label) with the ends of its bucket in another class.
+
+    The first turn orders all buckets alike, so that a large group meets few documents.
+    """
+    orders = [F.xxhash64("key", "node", F.lit(2 * turn + i)) for i in range(2)] if turn else [F.lit(0)]
+    places = [F.struct(order.alias("order"), "node", "label") for order in orders]
+    buckets = (members.groupBy("key")
+               .agg(F.array(*[end(place) for place in places for end in (F.min, F.max)]).alias("ends"),
+                    F.min("label").alias("_low"), F.max("label").alias("_high"))
+               .where("_low != _high").select("key", "ends"))
+    return (members.join(buckets, "key").select("node", "label", F.explode("ends").alias("end"))
+            .where("label != end.label")
+            .select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct())
+
+
+def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose texts are similar; ``texts`` has node and text of every document."""
+    sketches = signed.select(F.col("node").alias("a"), "sketch")
+    others = signed.select(F.col("node").alias("b"), F.col("sketch").alias("other_sketch"))
+    close = written(pairs.join(sketches, "a").join(others, "b").select("a", "b", "sketch", "other_sketch")
+                    .mapInArrow(_agreeing(LEAST_AGREEING), "a binary, b binary"), "pairs")
+    wanted = written(close.select(F.col("a").alias("node")).union(close.select("b")).distinct(), "wanted")
+    # An inner join: Spark would move a semi-join ahead of the bitmap.
+    found = written(_possible(texts, wanted).join(wanted, "node").dropDuplicates(["node"]), "texts")
+    compared = (close.join(found.withColumnRenamed("node", "a"), "a")
+                .join(found.select(F.col("node").alias("b"), F.col("text").alias("other_text")), "b")
+                .select("a", "b", "text", "other_text"))
+    return written(compared.mapInArrow(_similar(threshold), "a binary, b binary"), "links")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of each document: one row per row of ``docs``.
 
@@ -158,24 +207,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     kept (true for the row that stands for its class).  Equal texts are one class.
     Texts without words, null included, are only alike among themselves.  Rows that
     repeat an id and text are all kept or all dropped.  An empty table gives no rows.
+    ``threshold`` is 0.8 or more: the signatures are made for that.
     """
     node = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("node")
-    signed = written(docs.select(node, "text").mapInArrow(_bands, "node binary, bands array<bigint>")
-                     .groupBy("node").agg(F.first("bands").alias("bands")), "signatures")
-    keys = signed.select("node", F.explode("bands").alias("key"))
-    buckets = (keys.groupBy("key").agg(F.array(F.min("node"), F.max("node")).alias("ends"))
-               .where("ends[0] != ends[1]"))
-    pairs = written(keys.join(buckets, "key").select("node", F.explode("ends").alias("end")).where("node != end")
-                    .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct(), "pairs")
-
-    wanted = written(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted")
-    # An inner join: Spark would move a semi-join ahead of the bitmap.
-    texts = written(_possible(docs.select(node, "text"), wanted).join(wanted, "node")
-                    .dropDuplicates(["node"]), "texts")
-    compared = (pairs.join(texts.withColumnRenamed("node", "a"), "a")
-                .join(texts.select(F.col("node").alias("b"), F.col("text").alias("other_text")), "b")
-                .select("a", "b", "text", "other_text"))
-    labels = components(compared.mapInArrow(_similar(threshold), "a binary, b binary"))
+    texts = docs.select(node, "text")
+    signed = written(texts.mapInArrow(_bands, "node binary, bands array<bigint>, sketch binary")
+                     .groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "signatures")
+    members = signed.select("node", F.col("node").alias("label"), F.explode("bands").alias("key"))
+    links = _links(_meetings(members, 0), signed, texts, threshold)
+    labels, turn = components(links), 1
+    while True:
+        members = (signed.select("node", "bands").join(labels, "node", "left")
+                   .select("node", F.coalesce("label", "node").alias("label"), F.explode("bands").alias("key")))
+        links = _links(_meetings(members, turn), signed, texts, threshold)
+        if links.isEmpty():
+            break
+        labels, turn = components(links.union(labels.select("node", "label"))), turn + 1
 
     rows = docs.select("doc_id", node).join(labels, "node", "left").select(
         "doc_id", F.coalesce("label", "node").alias("label"))
