@@ -13,10 +13,10 @@ and not with their pairs.  Signatures rule out most pairs that are not similar;
 texts decide the rest: a link needs an exact similarity of the threshold.  Linked
 documents form a class.
 
-Large groups are mostly one class after that.  Buckets that still hold several
-classes are then put in other orders, a different one for each bucket, and members
-meet the ends that are not of their class.  Similar documents share many buckets,
-so they have many chances to meet.  The search ends when a turn finds no new link.
+Large groups are mostly one class after that.  In buckets that still hold several
+classes, every member then meets those of ``HOSTS`` documents that are not of its
+class.  Each bucket picks its own hosts, and similar documents share many buckets,
+so they have many chances to meet.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrow_text import chunks, mix, word_hashes
@@ -33,8 +33,9 @@ from reelrank.stored import written
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5  # two documents of similarity 0.8 miss each other in all bands once in 20,000 times
-# Of all coordinates, documents of similarity 0.8 agree in fewer once in a million times.
+# Of all coordinates, documents of similarity 0.8 agree in fewer once in ten million times.
 LEAST_AGREEING = 0.6
+HOSTS = 32
 FILTER_BITS = 1 << 26  # 8 MB, the bound of what is broadcast to find candidates' texts
 # Arrival times are compared in steps: processors may differ in a logarithm's last bit.
 _STEPS = 2.0 ** 40
@@ -169,20 +170,28 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _meetings(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each member (key, node, label) with the ends of its bucket in another class.
+def _pairs(met: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of ``node`` and the nodes in the array ``others``."""
+    return (met.select("node", F.explode("others").alias("other")).where("node != other")
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+
+
+def _with_ends(members: DataFrame) -> DataFrame:
+    """Pairs of each member (node, key) with the first and last node of its bucket."""
+    buckets = (members.groupBy("key").agg(F.array(F.min("node"), F.max("node")).alias("others"))
+               .where("others[0] != others[1]"))
+    return _pairs(members.join(buckets, "key"))
 
-    The first turn orders all buckets alike, so that a large group meets few documents.
-    """
-    orders = [F.xxhash64("key", "node", F.lit(2 * turn + i)) for i in range(2)] if turn else [F.lit(0)]
-    places = [F.struct(order.alias("order"), "node", "label") for order in orders]
-    buckets = (members.groupBy("key")
-               .agg(F.array(*[end(place) for place in places for end in (F.min, F.max)]).alias("ends"),
-                    F.min("label").alias("_low"), F.max("label").alias("_high"))
-               .where("_low != _high").select("key", "ends"))
-    return (members.join(buckets, "key").select("node", "label", F.explode("ends").alias("end"))
-            .where("label != end.label")
-            .select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct())
+
+def _with_hosts(members: DataFrame) -> DataFrame:
+    """Pairs of each member (node, label, key) with its bucket's hosts of other labels."""
+    parted = members.groupBy("key").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low != _high")
+    members = written(members.join(parted.select("key"), "key"), "parted")
+    order = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"), "node")
+    hosts = (members.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= HOSTS)
+             .groupBy("key").agg(F.collect_list(F.struct("node", "label")).alias("hosts")))
+    others = F.filter("hosts", lambda h: h["label"] != F.col("label"))["node"]
+    return _pairs(members.join(hosts, "key").select("node", others.alias("others")))
 
 
 def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -213,16 +222,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = docs.select(node, "text")
     signed = written(texts.mapInArrow(_bands, "node binary, bands array<bigint>, sketch binary")
                      .groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "signatures")
-    members = signed.select("node", F.col("node").alias("label"), F.explode("bands").alias("key"))
-    links = _links(_meetings(members, 0), signed, texts, threshold)
-    labels, turn = components(links), 1
-    while True:
-        members = (signed.select("node", "bands").join(labels, "node", "left")
-                   .select("node", F.coalesce("label", "node").alias("label"), F.explode("bands").alias("key")))
-        links = _links(_meetings(members, turn), signed, texts, threshold)
-        if links.isEmpty():
-            break
-        labels, turn = components(links.union(labels.select("node", "label"))), turn + 1
+    key = F.explode("bands").alias("key")
+    labels = components(_links(_with_ends(signed.select("node", key)), signed, texts, threshold))
+    members = signed.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"), key)
+    links = _links(_with_hosts(members), signed, texts, threshold)
+    labels = components(links.union(labels.select("node", "label")))
 
     rows = docs.select("doc_id", node).join(labels, "node", "left").select(
         "doc_id", F.coalesce("label", "node").alias("label"))
