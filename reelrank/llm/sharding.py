@@ -4,7 +4,8 @@ Documents are ordered by a hash of their text, so equal texts are neighbours.
 The order is divided into fine cells; a cell is never cut.  The smallest
 shard capacity for which a greedy pass fits all cells into the wanted number of
 shards is found by binary search, and the greedy pass at that capacity gives
-the cuts.
+the cuts.  A cell above the capacity is a shard of its own, so a text with very many
+copies takes one shard and leaves the others even.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ CELL_BITS = 17
 
 
 def greedy_cuts(sizes: list[int], capacity: int) -> list[int]:
-    """Start positions of the runs made by filling each run up to ``capacity``."""
+    """Start positions of the runs made by filling each run up to ``capacity``; a larger size stands alone."""
     starts, filled = [0], 0
     for i, size in enumerate(sizes):
         if filled and filled + size > capacity:
@@ -32,16 +33,23 @@ def greedy_cuts(sizes: list[int], capacity: int) -> list[int]:
 
 
 def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
-    """Start positions of at most ``shards`` runs whose largest sum is as small as possible."""
-    low = max([*sizes, -(-sum(sizes) // shards)], default=0)
-    high = sum(sizes)
+    """Start positions of ``shards`` runs, or one for each size if those are fewer.
+
+    The largest sum is as small as possible, also among the runs of several sizes.
+    """
+    low, high = 0, sum(sizes)
     while low < high:
         middle = (low + high) // 2
         if len(greedy_cuts(sizes, middle)) <= shards:
             high = middle
         else:
             low = middle + 1
-    return greedy_cuts(sizes, low)
+    starts = greedy_cuts(sizes, low)
+    while len(starts) < min(shards, len(sizes)):  # equal sizes can leave runs over
+        runs = zip(starts, [*starts[1:], len(sizes)])
+        start, end = max((r for r in runs if r[1] - r[0] > 1), key=lambda r: sum(sizes[r[0]:r[1]]))
+        starts = sorted([*starts, (start + end) // 2])
+    return starts
 
 
 def shard_by_bytes(docs: DataFrame, shards: int, overhead: int = 16) -> DataFrame:
@@ -49,8 +57,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, overhead: int = 16) -> DataFram
 
     Returns doc_id, size (UTF-8 bytes of the text plus ``overhead``), text_crc32,
     shard (from 0) and slot (from 0 without gaps).  A null text counts as empty.
-    Equal texts share a shard, so a text whose copies outweigh an even share makes
-    its shard that large.  An empty table gives no rows.
+    Equal texts share a shard, so a text whose copies outweigh an even share has a
+    larger shard to itself; the others share the rest evenly.  An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     cell = F.shiftrightunsigned(F.xxhash64(text), 64 - CELL_BITS)

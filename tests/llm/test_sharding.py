@@ -19,6 +19,15 @@ def test_largest_run_is_the_smallest_possible(sizes, shards):
     assert len(starts) <= shards and largest(starts) == best
 
 
+def test_a_size_above_an_even_share_leaves_the_other_runs_even():
+    for large in (50, 500, 5_000):
+        sizes = [1] * 400 + [large] + [1] * 600
+        starts = minimax_cuts(sizes, 40)
+        runs = sorted(sum(sizes[a:b]) for a, b in zip(starts, [*starts[1:], len(sizes)]))
+        assert len(runs) == 40 and runs[-1] == large and runs[-2] <= 27
+    assert minimax_cuts([5, 5, 5, 5], 3) in ([0, 1, 2], [0, 1, 3], [0, 2, 3])
+
+
 def test_shards_are_even_and_keep_equal_texts_together(documents, odd_docs, make_docs):
     rows = shard_by_bytes(documents, 8).collect()
     texts = {r.doc_id: r.text for r in documents.collect()}
