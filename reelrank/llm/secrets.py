@@ -128,7 +128,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int, int]]:
     A place found again in a deeper layer is listed once.
     """
     found: dict[tuple[str, int, int], int] = {}
-    work, seen = [(text, range(len(text)), 0)], {text}
+    work, seen = [(text, range(len(text)), 0)], {(text, 0, len(text))}
     while work:
         layer, places, depth = work.pop()
         for kind, start, end in findings(layer):
@@ -141,8 +141,11 @@ def secret_spans(text: str) -> list[tuple[str, int, int, int]]:
             span = (_start(places, m.start()), _end(places, m.end() - 1))
             below += [(inner, [span] * len(inner)) for inner in _decoded(m[0])]
         for inner, source in below:
-            if inner and inner not in seen:  # a layer that returns would be unwrapped for ever
-                seen.add(inner)
+            if not inner:
+                continue
+            at = (inner, source[0][0], source[-1][1])
+            if at not in seen:  # a layer that returns at its place would be unwrapped for ever
+                seen.add(at)
                 work.append((inner, source, depth + 1))
     return sorted(((k, a, b, d) for (k, a, b), d in found.items()), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

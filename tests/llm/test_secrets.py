@@ -32,6 +32,14 @@ def test_compressed_text_of_any_size_is_searched():
     assert any(k == "access" for k, *_ in secret_spans(packed))
 
 
+def test_equal_layers_are_reported_at_each_place():
+    for packed in (base64.b64encode(KEY.encode()), base64.b64encode(gzip.compress(KEY.encode()))):
+        hidden = packed.decode()
+        text = f"{hidden} and {hidden}"
+        places = [(a, b) for k, a, b, _ in secret_spans(text) if k == "access"]
+        assert places == [(0, len(hidden)), (len(hidden) + 5, len(text))]
+
+
 def test_broken_layers_are_left_alone(odd_docs, make_docs):
     assert secret_spans("%ZZ %E9 H4sIAAAAAAAAAAAAAAAA== \\ud800 " + "A" * 17) == []
     assert find_secrets(odd_docs).count() == odd_docs.count()
