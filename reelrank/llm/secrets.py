@@ -12,11 +12,10 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
-import io
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -32,24 +31,34 @@ _HEX = re.compile("[0-9a-f]{24,}")
 
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BREAK = re.compile(r"[ \t]*\r?\n[ \t]*")
+_LAST_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]{1,15}={0,2})(?![^\s\"'<,;)])")
 # Compressed content is searched in windows of this many bytes, so its size doesn't matter;
 # each window repeats the end of the one before it.
 _WINDOW, _OVERLAP = 1 << 20, 1 << 12
 
 
-def _inflated(data: bytes) -> Iterator[bytes]:
-    stream = zlib.decompressobj(zlib.MAX_WBITS | 32)  # gzip or zlib
-    while data and (part := stream.decompress(data, _WINDOW)):
-        data = stream.unconsumed_tail
-        yield part
+# How compressed content starts, and what reads it.
+_OPENERS = {b"\x1f\x8b": lambda: zlib.decompressobj(zlib.MAX_WBITS | 32), b"\x78": zlib.decompressobj,
+            b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
 
 
-def _read(stream: io.BufferedIOBase) -> Iterator[bytes]:
-    return iter(lambda: stream.read(_WINDOW), b"")
-
-
-_OPENERS = {b"\x1f\x8b": _inflated, b"\x78": _inflated, b"BZh": lambda data: _read(bz2.open(io.BytesIO(data))),
-            b"\xfd7zXZ": lambda data: _read(lzma.open(io.BytesIO(data)))}
+def _expanded(parts: Iterator[bytes], opener: Callable) -> Iterator[bytes]:
+    """The decompressed content, as far as the data is sound."""
+    stream = opener()
+    try:
+        for data in parts:
+            while data or not getattr(stream, "needs_input", True):
+                if out := stream.decompress(data, _WINDOW):
+                    yield out
+                if stream.eof:  # another stream may follow
+                    data, stream = stream.unused_data, opener()
+                else:
+                    data = getattr(stream, "unconsumed_tail", b"")
+        if hasattr(stream, "flush") and (out := stream.flush()):
+            yield out
+    except (zlib.error, lzma.LZMAError, OSError, EOFError):
+        return
 
 
 def findings(text: str) -> Iterator[tuple[str, int, int]]:
@@ -94,32 +103,71 @@ def _end(places, i: int) -> int:
 
 
 def _windows(parts: Iterator[bytes]) -> Iterator[str]:
-    """The decompressed content, as far as the data is sound."""
     tail = b""
-    try:
-        for part in parts:
-            yield (tail + part).decode("utf-8", "replace")
-            tail = part[-_OVERLAP:]
-    except (zlib.error, lzma.LZMAError, OSError, EOFError):
-        return
+    for part in parts:
+        yield (tail + part).decode("utf-8", "replace")
+        tail = (tail + part)[-_OVERLAP:]
+
+
+def _unpacked(content: Callable[[], Iterator[bytes]], above: tuple[bytes, ...] = ()) -> Iterator[str]:
+    """The texts below compressed ``content``, which each call reads from its start."""
+    first = next(content(), b"")
+    for magic, opener in _OPENERS.items():
+        if first.startswith(magic) and first not in above:  # content can hold itself
+            def inner(opener=opener) -> Iterator[bytes]:
+                return _expanded(content(), opener)
+            yield from _windows(inner())
+            yield from _unpacked(inner, (*above, first))
+
 
+def _wrapped(layer: str, runs: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Base64 runs on neighbouring lines that belong together: lines of one width and a shorter last one.
 
-def _decoded(run: str) -> Iterator[str]:
-    """What a base64 run holds, if that is text or compressed data."""
-    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    The first may have another width, as a name can stand before it.
+    """
+    groups: list[list[tuple[int, int]]] = []
+    for run in runs:
+        last = groups[-1][-1][1] if groups else 0
+        if groups and layer[last - 1] != "=" and _BREAK.fullmatch(layer, last, run[0]):
+            groups[-1].append(run)
+        else:
+            groups.append([run])
+    for lines in groups:
+        short = _LAST_LINE.match(layer, lines[-1][1])
+        if short and layer[lines[-1][1] - 1] != "=":
+            lines.append(short.span(1))
+        width = [end - start for start, end in lines]
+        for i in range(len(lines) - 1):
+            if i == 0 or width[i] != width[i - 1]:
+                end = i + 2
+                while end < len(lines) and width[end] == width[i + 1]:
+                    end += 1
+                yield lines[i:end + (end < len(lines) and width[end] < width[i + 1])]
+
+
+def _decoded(layer: str, lines: list[tuple[int, int]], places) -> Iterator[tuple[str, list]]:
+    """What a base64 run over one or more lines holds, with the lines that each character comes from."""
+    run = "".join(layer[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
     except (binascii.Error, ValueError):
         return
-    for magic, opener in _OPENERS.items():
-        if data.startswith(magic):
-            yield from _windows(opener(data))
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
+    spans = [(_start(places, a), _end(places, b - 1)) for a, b in lines]
+    whole = (spans[0][0], spans[-1][1])
+    for text in _unpacked(lambda: iter([data])):
+        yield text, [whole] * len(text)
+    text = data.decode("utf-8", "surrogateescape")  # each byte that is no text stays one character
+    if len(lines) == 1:
+        yield text, spans * len(text)
         return
-    if text.isascii() and text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable():
-        yield text
+    source, line, at, end = [], 0, 0, lines[0][1] - lines[0][0]
+    for c in text:
+        while at * 4 // 3 >= end and line + 1 < len(lines):
+            line += 1
+            end += lines[line][1] - lines[line][0]
+        source.append(spans[line])
+        at += 1 if "\udc80" <= c <= "\udcff" else len(c.encode())
+    yield text, source
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int, int]]:
@@ -137,9 +185,9 @@ def secret_spans(text: str) -> list[tuple[str, int, int, int]]:
         below = []
         if _ESCAPES.search(layer):
             below.append(_unescaped(layer, places))
-        for m in _BASE64.finditer(layer):
-            span = (_start(places, m.start()), _end(places, m.end() - 1))
-            below += [(inner, [span] * len(inner)) for inner in _decoded(m[0])]
+        runs = [m.span() for m in _BASE64.finditer(layer)]
+        for lines in [*_wrapped(layer, runs), *([run] for run in runs)]:
+            below += _decoded(layer, lines, places)
         for inner, source in below:
             if not inner:
                 continue

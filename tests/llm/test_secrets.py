@@ -1,6 +1,9 @@
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
+import zlib
 from urllib.parse import quote
 
 from reelrank.llm.secrets import document_secrets, find_secrets, secret_spans
@@ -40,6 +43,22 @@ def test_equal_layers_are_reported_at_each_place():
         assert places == [(0, len(hidden)), (len(hidden) + 5, len(text))]
 
 
+def test_layers_in_any_language_and_within_compressed_data():
+    for data in (f"Schlüssel für später: {KEY}".encode(), f"clé {KEY}".encode("latin-1"),
+                 gzip.compress(bz2.compress(KEY.encode())), zlib.compress(gzip.compress(lzma.compress(KEY.encode())))):
+        hidden = base64.b64encode(data).decode()
+        assert [s[:3] for s in secret_spans(f"see {hidden}")] == [("access", 4, 4 + len(hidden))]
+
+
+def test_base64_over_several_lines():
+    noise = "".join(hashlib.sha256(bytes([i])).hexdigest()[:20] + " " for i in range(40))
+    packed = base64.encodebytes(gzip.compress(f"{noise}{KEY}".encode())).decode().strip()
+    for before in ("", "data: ", "-----BEGIN-----\n"):
+        assert ("access", len(before), len(before + packed)) in [s[:3] for s in secret_spans(before + packed)]
+    lines = base64.encodebytes(f"{'x ' * 24}{KEY}{' y' * 40}".encode()).decode().strip()
+    assert [s[:3] for s in secret_spans(lines)] == [("access", 0, lines.index("\n", 77))]
+
+
 def test_broken_layers_are_left_alone(odd_docs, make_docs):
     assert secret_spans("%ZZ %E9 H4sIAAAAAAAAAAAAAAAA== \\ud800 " + "A" * 17) == []
     assert find_secrets(odd_docs).count() == odd_docs.count()
