@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrow_text import chunks, mix, word_hashes
@@ -209,16 +209,13 @@ def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: flo
     return written(compared.mapInArrow(_similar(threshold), "a binary, b binary"), "links")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The class of each document: one row per row of ``docs``.
+def _node(text: Column) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
-    Returns doc_id, class_id (the smallest doc_id of the class), class_size and
-    kept (true for the row that stands for its class).  Equal texts are one class.
-    Texts without words, null included, are only alike among themselves.  Rows that
-    repeat an id and text are all kept or all dropped.  An empty table gives no rows.
-    ``threshold`` is 0.8 or more: the signatures are made for that.
-    """
-    node = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("node")
+
+def _classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """The columns of ``near_duplicates`` and ``node``, the digest of the row's text."""
+    node = _node(F.col("text")).alias("node")
     texts = docs.select(node, "text")
     signed = written(texts.mapInArrow(_bands, "node binary, bands array<bigint>, sketch binary")
                      .groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "signatures")
@@ -229,16 +226,30 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     labels = components(links.union(labels.select("node", "label")))
 
     rows = docs.select("doc_id", node).join(labels, "node", "left").select(
-        "doc_id", F.coalesce("label", "node").alias("label"))
-    classes = rows.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+        "doc_id", "node", F.coalesce("label", "node").alias("label"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first")
+    classes = rows.groupBy("label").agg(first, F.count(F.lit(1)).alias("class_size"))
+    stands = rows["doc_id"].eqNullSafe(F.col("first.doc_id")) & (rows["node"] == F.col("first.node"))
     return rows.join(classes, "label").select(
-        "doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+        "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", stands.alias("kept"), rows["node"])
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The class of each document: one row per row of ``docs``.
+
+    Returns doc_id, class_id (the smallest doc_id of the class), class_size and
+    kept (true for the row that stands for its class).  Equal texts are one class.
+    Texts without words, null included, are only alike among themselves.  Rows that
+    repeat an id and text are all kept or all dropped; a null id loses to any other.  An empty table gives no rows.
+    ``threshold`` is 0.8 or more: the signatures are made for that.
+    """
+    return _classes(docs, threshold).drop("node")
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that stand for their class, with all their columns."""
-    drop = near_duplicates(docs, threshold).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(drop, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    drop = _classes(docs, threshold).where("not kept").select(F.col("doc_id").alias("_id"), "node").distinct()
+    return docs.join(drop, docs["doc_id"].eqNullSafe(F.col("_id")) & (_node(docs["text"]) == F.col("node")), "left_anti")
 
 
 def near_duplicate_classes(spark, base_dir: str) -> DataFrame:

@@ -68,3 +68,12 @@ def test_odd_rows(odd_docs, make_docs):
     assert {r.class_id for r in classes.where("doc_id in (5, 6)").collect()} == {5}
     assert without_near_duplicates(odd_docs).columns == odd_docs.columns
     assert near_duplicates(make_docs([])).count() == 0
+
+
+def test_rows_sharing_an_id_are_dropped_by_their_own_text(make_docs):
+    copied, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("word", "other"))
+    docs = make_docs([(1, copied, None, None), (None, copied + " end", None, None), (None, other, None, None),
+                      (2, copied + " stop", None, None), (2, "a text of its own with the same id", None, None),
+                      (3, other + " end", None, None), (3, other + " stop", None, None)])
+    left = sorted((r.doc_id or 0, r.text[:5]) for r in without_near_duplicates(docs).collect())
+    assert left == [(1, "word0"), (2, "a tex"), (3, "other")]
