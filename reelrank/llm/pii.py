@@ -36,7 +36,9 @@ ANY = "|".join(PATTERNS.values())
 # Nearly every text without one of these characters and titles holds no entity: a quick first look.
 HINT = rf"[@\d]|{TITLES}"
 # What stays of an entity before and behind the part that is exchanged.
-KEPT_START = {"phone": r"^(\+\d+)", "name": r"^(\S+ )"}
+# Country codes have one to three digits, and none starts another.
+_COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+KEPT_START = {"phone": rf"^({_COUNTRY})", "name": r"^(\S+ )"}
 KEPT_END = {"email": r"(\.[^.]+)$", "name": r"(.)$"}
 
 

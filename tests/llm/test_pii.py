@@ -25,6 +25,12 @@ def test_each_entity_changes_and_keeps_its_shape(make_docs):
         assert kept in text
 
 
+def test_phone_numbers_without_separators_keep_only_the_country_code(make_docs):
+    for code, rest in (("+1", "4155552671"), ("+49", "15112345678"), ("+351", "912345678")):
+        (text, n), = replaced(make_docs, f"call {code}{rest} now")
+        assert n == 1 and re.fullmatch(rf"call \{code}\d{{{len(rest)}}} now", text) and rest not in text
+
+
 def test_one_surrogate_for_an_entity_and_one_entity_for_a_surrogate(spark):
     phones = spark.range(100_000).select(F.format_string("%05d", "id").alias("n"))
     digits = F.transform(F.split("n", ""), lambda c: c.cast("bigint"))
