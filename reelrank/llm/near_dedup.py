@@ -7,20 +7,23 @@ the signature's coordinates.  A coordinate keeps its earliest dart.  Two
 documents agree in a coordinate with a probability equal to their weighted
 Jaccard similarity, and only about k log k darts are thrown for k coordinates.
 
-Documents that agree in all coordinates of a band share a bucket.  Every member
-meets the bucket's first and last document, so candidates grow with the documents
-and not with their pairs.  Signatures rule out most pairs that are not similar;
-texts decide the rest: a link needs an exact similarity of the threshold.  Linked
-documents form a class.
-
-Large groups are mostly one class after that.  In buckets that still hold several
-classes, every member then meets those of ``HOSTS`` documents that are not of its
-class.  Each bucket picks its own hosts, and similar documents share many buckets,
-so they have many chances to meet.
+Documents that agree in all coordinates of a band share a bucket.  Every member meets
+the bucket's host, the one that shares buckets with most documents: an original rather
+than one of its copies.  Candidates grow with the documents and not with their pairs.
+Signatures rule out most pairs that are not similar; texts decide the rest: a link needs
+an exact similarity of the threshold.  Linked documents form a class.
+
+Documents that still share a bucket with another class are then joined exactly.  Of two
+similar sets, ordered by how rare their elements are, the first elements must overlap
+(prefix filtering: Bayardo, Ma and Srikant, "Scaling up all pairs similarity search",
+WWW 2007; the bound by position: Xiao et al., "Efficient similarity joins for near
+duplicate detection", WWW 2008).  What a copy changed is rare, so copies that differ too
+much meet on nothing, however many they are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +38,7 @@ SHINGLE = 5
 BANDS, ROWS = 25, 5  # two documents of similarity 0.8 miss each other in all bands once in 20,000 times
 # Of all coordinates, documents of similarity 0.8 agree in fewer once in ten million times.
 LEAST_AGREEING = 0.6
-HOSTS = 32
+SIZE_STEP = 1.05  # sets are compared by bands of size, each so much wider than the one before
 FILTER_BITS = 1 << 26  # 8 MB, the bound of what is broadcast to find candidates' texts
 # Arrival times are compared in steps: processors may differ in a logarithm's last bit.
 _STEPS = 2.0 ** 40
@@ -64,15 +67,20 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row[at], value[at], np.diff(np.append(at, len(row)))
 
 
+def _cells(row: np.ndarray, element: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, cell): an element of weight w as w elements of weight 1."""
+    row = np.repeat(row, weight)
+    copy = np.arange(len(row)) - np.repeat(np.cumsum(weight) - weight, weight)
+    return row, mix(np.repeat(element, weight) + copy.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+
+
 def dart_signatures(row: np.ndarray, element: np.ndarray, weight: np.ndarray, n_rows: int, k: int) -> np.ndarray:
     """For each row, the arrival time of the earliest dart in each of ``k`` coordinates.
 
     Weights are whole numbers from 1.  Rows without elements keep the value -1.
     """
     # An element's region is made of unit cells, each with a stream of darts of its own.
-    row = np.repeat(row, weight)
-    copy = np.arange(len(row)) - np.repeat(np.cumsum(weight) - weight, weight)
-    cell = mix(np.repeat(element, weight) + copy.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+    row, cell = _cells(row, element, weight)
     total = np.bincount(row, minlength=n_rows)
     earliest = np.full(n_rows * k, np.inf)
     until = (k * np.log(k) + 2 * k) / np.maximum(total, 1)  # that many darts are expected in a row
@@ -110,6 +118,14 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["node"], lists, sketches], ["node", "bands", "sketch"])
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches):
+        row, cell = _cells(*shingles(batch["text"]))
+        ends = np.append(0, np.cumsum(np.bincount(row, minlength=batch.num_rows))).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch["node"], pa.ListArray.from_arrays(ends, cell.view(np.int64))], ["node", "elements"])
+
+
 def _agreeing(least: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,27 +187,62 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _pairs(met: DataFrame) -> DataFrame:
-    """The distinct pairs (a, b) of ``node`` and the nodes in the array ``others``."""
-    return (met.select("node", F.explode("others").alias("other")).where("node != other")
+    """The distinct pairs (a, b) of ``node`` and ``other``."""
+    return (met.where("node != other")
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
-def _with_ends(members: DataFrame) -> DataFrame:
-    """Pairs of each member (node, key) with the first and last node of its bucket."""
-    buckets = (members.groupBy("key").agg(F.array(F.min("node"), F.max("node")).alias("others"))
-               .where("others[0] != others[1]"))
-    return _pairs(members.join(buckets, "key"))
+def _with_hosts(buckets: DataFrame) -> DataFrame:
+    """Pairs of each member with its bucket's host; ``buckets`` has node, key and the bucket's size."""
+    met = buckets.groupBy("node").agg(F.sum("size").alias("met"))
+    hosts = buckets.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("other"))
+    return _pairs(buckets.join(hosts, "key"))
+
 
+def _unsettled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """node, label and class_size of the documents that share a bucket with another class."""
+    members = buckets.join(labels, "node", "left").select("node", "key", F.coalesce("label", "node").alias("label"))
+    parted = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    nodes = written(members.join(parted.select("key"), "key").select("node", "label").distinct(), "unsettled")
+    return nodes.join(nodes.groupBy("label").agg(F.count(F.lit(1)).alias("class_size")), "label")
 
-def _with_hosts(members: DataFrame) -> DataFrame:
-    """Pairs of each member (node, label, key) with its bucket's hosts of other labels."""
-    parted = members.groupBy("key").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low != _high")
-    members = written(members.join(parted.select("key"), "key"), "parted")
-    order = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"), "node")
-    hosts = (members.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= HOSTS)
-             .groupBy("key").agg(F.collect_list(F.struct("node", "label")).alias("hosts")))
-    others = F.filter("hosts", lambda h: h["label"] != F.col("label"))["node"]
-    return _pairs(members.join(hosts, "key").select("node", others.alias("others")))
+
+def _may_be_similar(nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of ``nodes`` (node, label, class_size) of different labels, with all that reach the threshold.
+
+    Sets of n and m elements are similar if they share ``share * (n + m)``.  So many must
+    follow the first shared element in either set, or be it.
+    """
+    share = threshold / (1 + threshold)
+    wanted = nodes.select("node")
+    held = written(_possible(texts, wanted).join(wanted, "node").dropDuplicates(["node"])
+                   .mapInArrow(_elements, "node binary, elements array<bigint>"), "elements")
+    single = held.select("node", F.size("elements").alias("n"), F.explode("elements").alias("element"))
+    often = single.groupBy("element").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    # Elements that only one set has come first, and no pair meets on them: it is enough to count them.
+    of_node = Window.partitionBy("node")
+    left = (F.count(F.lit(1)).over(of_node) - F.row_number().over(of_node.orderBy("times", "element")) + 1).alias("left")
+    band = F.floor(F.log("n") / math.log(SIZE_STEP) + 1e-9)
+    placed = (single.join(often, "element").select("node", "n", "element", left)
+              .where(F.col("left") >= threshold * F.col("n") - 1e-6).join(nodes, "node"))
+    shorter = placed.where(F.col("left") >= 2 * share * F.col("n") - 1e-6).withColumns({
+        "band": band, "longer": F.lit(False)})
+    smallest = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("band")) - 1e-3, threshold * F.col("n"))
+    lowest = F.floor(F.log(threshold * F.col("n")) / math.log(SIZE_STEP) - 1e-9)
+    longer = (placed.withColumn("band", F.explode(F.sequence(lowest, band)))
+              .where(F.col("left") >= share * (F.col("n") + smallest) - 1e-6).withColumn("longer", F.lit(True)))
+    prefixes = written(longer.unionByName(shorter), "prefixes")
+
+    # In each group the largest class only meets the others, never itself.
+    groups = (prefixes.groupBy("band", "element")
+              .agg(F.max(F.struct("class_size", "label"))["label"].alias("main"),
+                   F.min("label").alias("low"), F.max("label").alias("high")).where("low != high"))
+    others = (prefixes.join(groups, ["band", "element"]).where("label != main")
+              .select("band", "element", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "n", "left", "longer")]))
+    enough = F.least("left", "other_left") >= share * (F.col("n") + F.col("other_n")) - 1e-6
+    met = prefixes.join(others, ["band", "element"]).where(
+        enough & (F.col("longer") != F.col("other_longer")) & (F.col("label") != F.col("other_label")))
+    return _pairs(met.select("node", F.col("other_node").alias("other")))
 
 
 def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -219,10 +270,11 @@ def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     texts = docs.select(node, "text")
     signed = written(texts.mapInArrow(_bands, "node binary, bands array<bigint>, sketch binary")
                      .groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "signatures")
-    key = F.explode("bands").alias("key")
-    labels = components(_links(_with_ends(signed.select("node", key)), signed, texts, threshold))
-    members = signed.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"), key)
-    links = _links(_with_hosts(members), signed, texts, threshold)
+    members = signed.select("node", F.explode("bands").alias("key"))
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    buckets = written(members.join(shared, "key"), "buckets")
+    labels = components(_links(_with_hosts(buckets), signed, texts, threshold))
+    links = _links(_may_be_similar(_unsettled(buckets, labels), texts, threshold), signed, texts, threshold)
     labels = components(links.union(labels.select("node", "label")))
 
     rows = docs.select("doc_id", node).join(labels, "node", "left").select(
@@ -248,8 +300,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that stand for their class, with all their columns."""
-    drop = _classes(docs, threshold).where("not kept").select(F.col("doc_id").alias("_id"), "node").distinct()
-    return docs.join(drop, docs["doc_id"].eqNullSafe(F.col("_id")) & (_node(docs["text"]) == F.col("node")), "left_anti")
+    drop = written(_classes(docs, threshold).where("not kept").select("doc_id", "node").distinct(), "near-copies")
+    return docs.join(drop, docs["doc_id"].eqNullSafe(drop["doc_id"]) & (_node(docs["text"]) == drop["node"]), "left_anti")
 
 
 def near_duplicate_classes(spark, base_dir: str) -> DataFrame:

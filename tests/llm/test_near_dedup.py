@@ -3,8 +3,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from reelrank.llm.near_dedup import (dart_signatures, near_duplicates, shingles, without_near_duplicates)
+from reelrank.llm.near_dedup import (_may_be_similar, dart_signatures, near_duplicates, shingles,
+                                     without_near_duplicates)
 
 
 def bag(text):
@@ -77,3 +80,35 @@ def test_rows_sharing_an_id_are_dropped_by_their_own_text(make_docs):
                       (3, other + " end", None, None), (3, other + " stop", None, None)])
     left = sorted((r.doc_id or 0, r.text[:5]) for r in without_near_duplicates(docs).collect())
     assert left == [(1, "word0"), (2, "a tex"), (3, "other")]
+
+
+@pytest.mark.parametrize("copies", [40, 400])
+def test_copies_of_one_text_are_one_class(make_docs, copies):
+    """Made-up texts: copies are similar to the original (0.84), but not to each other (0.7)."""
+    rng = np.random.default_rng(copies)
+    words = [f"word{i}" for i in range(300)]
+    rows = [(copies, " ".join(words), None, None)]
+    for i in range(copies):
+        changed = list(words)
+        for k in rng.permutation(29)[:5] * 10 + 7:
+            changed[k] = f"new{i}x{k}"
+        rows.append((i, " ".join(changed), None, None))
+    found = near_duplicates(make_docs(rows)).collect()
+    assert {r.class_id for r in found} == {0}
+
+
+def test_candidates_hold_every_similar_pair(spark):
+    """Made-up sets around one text, each with its own number of changes, in classes of their own."""
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(120):
+        words = [f"word{k}" for k in range(rng.integers(80, 100))]
+        for k in rng.integers(0, len(words), rng.integers(0, 5)):
+            words[k] = f"new{rng.integers(0, 40)}"
+        rows.append((bytes([i]), " ".join(words)))
+    texts = spark.createDataFrame(rows, "node binary, text string")
+    nodes = texts.select("node", F.col("node").alias("label"), F.lit(1).alias("class_size"))
+    found = {(r.a[0], r.b[0]) for r in _may_be_similar(nodes, texts, 0.8).collect()}
+    bags = [bag(text) for _, text in rows]
+    similar = {(i, j) for i in range(120) for j in range(i + 1, 120) if similarity(bags[i], bags[j]) >= 0.8}
+    assert similar and similar <= found
