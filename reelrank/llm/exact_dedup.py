@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.text import without_space
+from reelrank.llm.text import free_name, without_space
 from reelrank.stored import written
 
 SALTS = 64
@@ -56,16 +56,17 @@ def mark_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; repeated rows stay once."""
     marked = written(mark_copies(docs), "copies")
-    drop = marked.where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    again = (marked.where("kept").groupBy(F.col("doc_id").alias("_id"), "text_sha256").count().where("count > 1"))
-    stays = docs.join(drop, docs["doc_id"].eqNullSafe(F.col("_id"))
-                      & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    drop = written(marked.where("not kept").select("doc_id", "text_hash").distinct(), "dropped-copies")
+    again = written(marked.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
+                    .select("doc_id").distinct(), "repeated-rows")
+    stays = docs.join(drop, docs["doc_id"].eqNullSafe(drop["doc_id"])
+                      & (F.xxhash64(docs["text"]) == drop["text_hash"]), "left_anti")
     if again.isEmpty():
         return stays
-    repeated = stays["doc_id"].eqNullSafe(F.col("_id"))
-    once = (stays.join(again.select("_id").distinct(), repeated, "left_semi")
-            .withColumn("_content", without_space(F.col("text"))).dropDuplicates(["doc_id", "_content"]))
-    return stays.join(again, repeated, "left_anti").unionByName(once.drop("_content"))
+    repeated, content = stays["doc_id"].eqNullSafe(again["doc_id"]), free_name(docs, "_content")
+    once = (stays.join(again, repeated, "left_semi")
+            .withColumn(content, without_space(F.col("text"))).dropDuplicates(["doc_id", content]))
+    return stays.join(again, repeated, "left_anti").unionByName(once.drop(content))
 
 
 def exact_copies(spark, base_dir: str) -> DataFrame:

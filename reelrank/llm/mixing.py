@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.text import words
+from reelrank.llm.text import free_name, words
 from reelrank.operators.ordering import with_running_total
 from reelrank.stored import written
 
@@ -101,10 +101,11 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...], share: float =
         F.max(F.when(F.col("copies") > k, place)).alias(f"_cut{k}") for k in range(max_epochs)])
     cuts = _small(written(cuts.withColumnRenamed("source", "_source"), "mix-cuts"))
     own = F.struct(*_shuffled(docs["source"], docs["doc_id"], seed))
-    copies = sum((F.coalesce(own <= F.col(f"_cut{k}"), F.lit(False)).cast("int") for k in range(max_epochs)), F.lit(0))
+    copies = sum((F.coalesce(own <= cuts[f"_cut{k}"], F.lit(False)).cast("int") for k in range(max_epochs)), F.lit(0))
+    copy = free_name(docs, "_copy")
     return (docs.join(cuts, docs["source"].eqNullSafe(cuts["_source"]))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
-            .select(*[docs[c] for c in docs.columns]))
+            .select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), copies)).alias(copy))
+            .drop(copy))
 
 
 def mixture(spark, base_dir: str) -> DataFrame:

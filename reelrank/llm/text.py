@@ -5,7 +5,7 @@ White space is the six ASCII characters ``SPACE``; a word is a run of anything e
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[ \t-\r]"
@@ -19,3 +19,11 @@ def words(text: Column) -> Column:
 def without_space(text: Column) -> Column:
     """The text with every white-space character deleted; empty for null."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE + "+", "")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
