@@ -1,9 +1,11 @@
-"""Explicit-feedback matrix factorisation with Spark ML's alternating least squares.
+"""Matrix factorisation with Spark ML's alternating least squares.
 
 The model minimises
     sum (r(u,i) - x(u).y(i))^2 + lambda * (sum_u n(u)|x(u)|^2 + sum_i n(i)|y(i)|^2)
-with no bias terms, no implicit mode and no non-negativity constraint;
-predictions x(u).y(i) are not clipped.  Block counts are pinned because they
+with no bias terms and no non-negativity constraint; predictions x(u).y(i) are
+not clipped.  With a ``confidence`` it fits counts of events instead of ratings: the
+first sum is then over all pairs, of (1 + confidence r)(p - x(u).y(i))^2, where p is 1 for
+pairs with events and 0 for the others.  Block counts are pinned because they
 change the factors; the random seed is fixed.
 """
 
@@ -47,9 +49,12 @@ class AlsParams:
     max_iter: int = SERVED_ITERATIONS
     seed: int = SEED
     blocks: int = DEFAULT_BLOCKS
+    # For feedback without stars: "rating" counts events, and each adds this much confidence.
+    confidence: float | None = None
 
     def key(self) -> str:
-        return f"rank={self.rank},reg={self.reg_param},iter={self.max_iter},seed={self.seed},blocks={self.blocks}"
+        implicit = "" if self.confidence is None else f"implicit={self.confidence},"
+        return f"{implicit}rank={self.rank},reg={self.reg_param},iter={self.max_iter},seed={self.seed},blocks={self.blocks}"
 
 
 def check_ids_fit(rows: DataFrame, *cols: str) -> None:
@@ -68,7 +73,7 @@ def check_ids_fit(rows: DataFrame, *cols: str) -> None:
 def estimator(params: AlsParams) -> ALS:
     return ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param, seed=params.seed,
                userCol="user_id", itemCol="movie_id", ratingCol="rating",
-               implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
+               implicitPrefs=params.confidence is not None, alpha=params.confidence or 1.0, nonnegative=False, coldStartStrategy="drop",
                numUserBlocks=params.blocks, numItemBlocks=params.blocks)
 
 

@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.plans import content, favourites, ingest, models, popularity, rating_log
+from reelrank.plans import alike, content, favourites, ingest, models, popularity, rating_log, views
 from reelrank.streaming import jobs as streams
+from reelrank.streaming import trending
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -58,6 +59,11 @@ JOBS: dict[str, Job] = {
     "recommend_from_active_subset": models.recommend_from_active_subset,
     "recommend_for_all_users": models.recommend_for_all_users,
     "recommend_for_new_users": models.recommend_for_new_users,
+    "top_n_quality": models.top_n_quality,
+    "recommend_from_views": views.recommend_from_views,
+    "recommend_like_favourites": alike.recommend_like_favourites,
+    "similar_movies_by_ratings": alike.similar_movies_by_ratings,
+    "stream_trending_movies": trending.stream_trending_movies,
     "approx_similar_movies": content.approx_similar_movies,
     "stream_latest_ratings": streams.stream_latest_ratings,
     "stream_user_rating_counts": streams.stream_user_rating_counts,

@@ -159,8 +159,10 @@ def read_content_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate 20 nearest neighbours of every catalog movie, exact scores, pruned candidates."""
+    """Up to 20 nearest neighbours of every catalog movie from shortened feature lists.
+
+    An error would be allowed here, but lists are lengthened wherever one could occur.
+    """
     units = C.unit_features(fitted_features(spark, base_dir))
-    ids = table(spark, base_dir, "movie_content").select(F.col("movie_id").alias("query_movie_id"))
     out = output_dir(spark, "approx_similar_movies", base_dir)
-    return store(C.approx_top_k_similar(units, ids, C.DEFAULT_K), f"{out}/neighbours")
+    return store(C.nearest_by_content(units, C.DEFAULT_K), f"{out}/neighbours")

@@ -58,6 +58,13 @@ FAVOURITE_LISTS = T.StructType([
     T.StructField("asked_at", T.TimestampType(), True),
 ])
 
+MOVIE_VIEWS = T.StructType([
+    T.StructField("view_id", T.LongType(), True),
+    T.StructField("user_id", T.LongType(), True),
+    T.StructField("movie_id", T.LongType(), True),
+    T.StructField("viewed_at", T.TimestampType(), True),
+])
+
 STOP_WORDS = T.StructType([
     T.StructField("word", T.StringType(), True),
 ])
@@ -70,6 +77,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "title_queries": TITLE_QUERIES,
     "user_queries": USER_QUERIES,
     "favourite_lists": FAVOURITE_LISTS,
+    "movie_views": MOVIE_VIEWS,
     "stop_words": STOP_WORDS,
 }
 
