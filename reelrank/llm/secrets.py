@@ -2,9 +2,11 @@
 
 Every text is a first layer.  Escaped (URL, Unicode), base64 and compressed
 stretches of a layer are unwrapped into further layers, which wait in a worklist
-and are searched in the same way until nothing is left to unwrap.  Each
-character of a layer knows the characters of the text that it comes from, so
-every finding has a place in the text.
+and are searched in the same way until nothing is left to unwrap.  An escape is
+unwrapped together with those nested in it, so their number doesn't matter.  Layers
+are made when their turn comes: no more than one for each depth is held.  A layer
+knows which stretches of the one above it comes from, so every finding has a place
+in the text.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ import bz2
 import lzma
 import re
 import zlib
-from collections.abc import Callable, Iterator
-from urllib.parse import unquote_to_bytes
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +31,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
 
-_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
+_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}")
+_AFTER = {"%": re.compile("[0-9A-Fa-f]{2}"), "\\": re.compile("u[0-9A-Fa-f]{4}")}
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _BREAK = re.compile(r"[ \t]*\r?\n[ \t]*")
 _LAST_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]{1,15}={0,2})(?![^\s\"'<,;)])")
@@ -71,35 +74,85 @@ def findings(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, m.start(), m.end()
 
 
-def _unescaped(text: str, places: list | range) -> tuple[str, list]:
-    """The text without escapes, and for each character the (start, end) of its source."""
-    out, source, last = [], [], 0
+class Layer:
+    """A text with the stretches of the layer above that it comes from.
 
-    def plain(start: int, end: int) -> None:
-        out.append(text[start:end])
-        source.extend((_start(places, i), _end(places, i)) for i in range(start, end))
+    From character ``at[i]`` on, characters come one by one from ``start[i]`` on if
+    ``end[i]`` is None, else each comes from the whole of ``start[i]:end[i]``.
+    """
 
-    for m in _ESCAPES.finditer(text):
-        plain(last, m.start())
-        width = 3 if m[0][0] == "%" else 6
-        data = unquote_to_bytes(m[0]).decode("utf-8", "replace") if width == 3 else "".join(
-            chr(int(h, 16)) for h in m[0].split("\\u")[1:]).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-        out.append(data)
-        if len(data) * width == len(m[0]):  # one character for each escape
-            source.extend((_start(places, i), _end(places, i + width - 1)) for i in range(m.start(), m.end(), width))
-        else:
-            source.extend([(_start(places, m.start()), _end(places, m.end() - 1))] * len(data))
-        last = m.end()
-    plain(last, len(text))
-    return "".join(out), source
+    def __init__(self, text: str, above: Layer | None = None, stretches: Iterable[tuple[int, int, int | None]] = ()):
+        self.text, self.above = text, above
+        self.depth = 0 if above is None else above.depth + 1
+        self.at, self.start, self.end = zip(*stretches) if above else ((0,), (0,), (None,))
 
+    def place(self, first: int, last: int) -> tuple[int, int]:
+        """Where the characters ``first`` to ``last`` come from in the original text, end exclusive."""
+        layer = self
+        while layer is not None:
+            i, j = bisect_right(layer.at, first) - 1, bisect_right(layer.at, last) - 1
+            first = layer.start[i] + (first - layer.at[i] if layer.end[i] is None else 0)
+            last = layer.start[j] + last - layer.at[j] if layer.end[j] is None else layer.end[j] - 1
+            layer = layer.above
+        return first, last + 1
 
-def _start(places, i: int) -> int:
-    return i if isinstance(places, range) else places[i][0]
 
+def _escapes(text: str) -> Iterator[tuple[str, int, int, int]]:
+    """(sign, value, start, end) of each escape, with all that are nested in it.
 
-def _end(places, i: int) -> int:
-    return i + 1 if isinstance(places, range) else places[i][1]
+    What an escape gives can begin another one, as in %2541.
+    """
+    m = _ESCAPE.search(text)
+    while m:
+        sign, end = m[0][0], m.start() + 1
+        while following := _AFTER[sign].match(text, end):
+            value, kind, end = int(following[0].lstrip("u"), 16), sign, following.end()
+            if chr(value) not in _AFTER:
+                break
+            sign = chr(value)
+        yield kind, value, m.start(), end
+        m = _ESCAPE.search(text, end)
+
+
+def _unescaped(layer: Layer) -> Layer | None:
+    """The layer without escapes; None if it has none."""
+    out, stretches, length, last = [], [], 0, 0
+    run: list[tuple[str, int, int, int]] = []
+
+    def add(text: str, start: int, end: int | None) -> None:
+        nonlocal length
+        if text:
+            out.append(text)
+            stretches.append((length, start, end))
+            length += len(text)
+
+    def close() -> None:
+        """Adds neighbouring escapes: several can make up one character."""
+        nonlocal last
+        if not run:
+            return
+        size = 1 if run[0][0] == "%" else 2
+        data = b"".join(value.to_bytes(size, "little") for _, value, _, _ in run)
+        text = data.decode("utf-8" if size == 1 else "utf-16-le", "replace")
+        if len(text) == len(run):
+            for c, (_, _, start, end) in zip(text, run):
+                add(c, start, end)
+        else:
+            add(text, run[0][2], run[-1][3])
+        last = run[-1][3]
+        run.clear()
+
+    for escape in _escapes(layer.text):
+        if run and (escape[2] != run[-1][3] or escape[0] != run[-1][0]):
+            close()
+        if not run:
+            add(layer.text[last:escape[2]], last, None)
+        run.append(escape)
+    if not run:
+        return None
+    close()
+    add(layer.text[last:], last, None)
+    return Layer("".join(out), layer, stretches)
 
 
 def _windows(parts: Iterator[bytes]) -> Iterator[str]:
@@ -145,56 +198,58 @@ def _wrapped(layer: str, runs: list[tuple[int, int]]) -> Iterator[list[tuple[int
                 yield lines[i:end + (end < len(lines) and width[end] < width[i + 1])]
 
 
-def _decoded(layer: str, lines: list[tuple[int, int]], places) -> Iterator[tuple[str, list]]:
+def _decoded(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer]:
     """What a base64 run over one or more lines holds, with the lines that each character comes from."""
-    run = "".join(layer[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    run = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
     except (binascii.Error, ValueError):
         return
-    spans = [(_start(places, a), _end(places, b - 1)) for a, b in lines]
-    whole = (spans[0][0], spans[-1][1])
     for text in _unpacked(lambda: iter([data])):
-        yield text, [whole] * len(text)
+        yield Layer(text, layer, [(0, lines[0][0], lines[-1][1])])
     text = data.decode("utf-8", "surrogateescape")  # each byte that is no text stays one character
-    if len(lines) == 1:
-        yield text, spans * len(text)
-        return
-    source, line, at, end = [], 0, 0, lines[0][1] - lines[0][0]
-    for c in text:
-        while at * 4 // 3 >= end and line + 1 < len(lines):
-            line += 1
-            end += lines[line][1] - lines[line][0]
-        source.append(spans[line])
+    stretches, at, end = [(0, *lines[0])], 0, lines[0][1] - lines[0][0]
+    for i, c in enumerate(text if len(lines) > 1 else ""):
+        while at * 4 // 3 >= end and len(stretches) < len(lines):
+            line = lines[len(stretches)]
+            stretches.append((i, *line))
+            end += line[1] - line[0]
         at += 1 if "\udc80" <= c <= "\udcff" else len(c.encode())
-    yield text, source
+    yield Layer(text, layer, stretches)
+
+
+def _below(layer: Layer) -> Iterator[Layer]:
+    """The layers that the escaped, base64 and compressed stretches of a layer hold, one after another."""
+    if plain := _unescaped(layer):
+        yield plain
+    runs = [m.span() for m in _BASE64.finditer(layer.text)]
+    for lines in [*_wrapped(layer.text, runs), *([run] for run in runs)]:
+        yield from _decoded(layer, lines)
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, depth) of all credentials, with depth 0 for those that stand in the text itself.
 
-    A place found again in a deeper layer is listed once.
+    A place found again in a deeper layer is listed once.  Time grows with the length of
+    the text and of what it holds compressed; memory with the text alone.
     """
     found: dict[tuple[str, int, int], int] = {}
-    work, seen = [(text, range(len(text)), 0)], {(text, 0, len(text))}
+    work, seen = [iter([Layer(text)])], set()
     while work:
-        layer, places, depth = work.pop()
-        for kind, start, end in findings(layer):
-            at = (kind, _start(places, start), _end(places, end - 1))
-            found[at] = min(found.get(at, depth), depth)
-        below = []
-        if _ESCAPES.search(layer):
-            below.append(_unescaped(layer, places))
-        runs = [m.span() for m in _BASE64.finditer(layer)]
-        for lines in [*_wrapped(layer, runs), *([run] for run in runs)]:
-            below += _decoded(layer, lines, places)
-        for inner, source in below:
-            if not inner:
-                continue
-            at = (inner, source[0][0], source[-1][1])
-            if at not in seen:  # a layer that returns at its place would be unwrapped for ever
-                seen.add(at)
-                work.append((inner, source, depth + 1))
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        if not layer.text:
+            continue
+        at = (hash(layer.text), len(layer.text), *layer.place(0, len(layer.text) - 1))
+        if layer.depth and at in seen:  # a layer that returns at its place would be unwrapped for ever
+            continue
+        seen.add(at)
+        for kind, start, end in findings(layer.text):
+            place = (kind, *layer.place(start, end - 1))
+            found[place] = min(found.get(place, layer.depth), layer.depth)
+        work.append(_below(layer))
     return sorted(((k, a, b, d) for (k, a, b), d in found.items()), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

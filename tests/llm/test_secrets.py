@@ -3,6 +3,8 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import re
+import tracemalloc
 import zlib
 from urllib.parse import quote
 
@@ -65,11 +67,41 @@ def test_broken_layers_are_left_alone(odd_docs, make_docs):
     assert find_secrets(make_docs([])).count() == 0
 
 
+def test_nested_escapes_take_time_in_proportion():
+    """Made-up nests of 400,000 characters; a step for each level would take hours."""
+    for nest, last in (("25", "41"), ("5Cu0025", "41"), ("255C" + "u005c" * 3 + "u0025", "41")):
+        text = "%" + nest * (400_000 // len(nest)) + last + KEY[1:]
+        assert ("access", 0, len(text), 1) in secret_spans(text)
+
+
+def test_memory_does_not_follow_compressed_content():
+    peaks = []
+    for size in (4_000_000, 32_000_000):
+        text = base64.b64encode(gzip.compress(b"x " * (size // 2) + KEY.encode())).decode()
+        tracemalloc.start()
+        assert any(k == "access" for k, *_ in secret_spans(text))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.3 * peaks[0]
+
+
+def open_secrets(text):
+    """The credentials of a text by plain searches, least length last."""
+    found = []
+    for kind, pattern, least in (("assign", r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 6),
+                                 ("access", r"(AKIA[A-Z0-9]+)", 20), ("hex", r"([0-9a-f]+)", 24)):
+        found += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m[1]) >= least]
+    order = ["assign", "access", "hex"]
+    return [f"{k}:{a}:{b}" for a, k, b in sorted(found, key=lambda f: (f[0], order.index(f[1])))]
+
+
 def test_digest_of_open_secrets(spark):
     base = data_root() + "/sf0.01"
     texts = {r.doc_id: r.text for r in spark.read.parquet(base + "/documents.parquet").collect()}
     rows = document_secrets(spark, base).collect()
     assert len(rows) == len(texts) and any(r.n_hex for r in rows)
     for r in rows:
-        shown = ",".join(f"{k}:{a}:{b}" for k, a, b, depth in secret_spans(texts[r.doc_id] or "") if depth == 0)
-        assert r.base_sha256 == hashlib.sha256(shown.encode()).hexdigest()
+        shown = open_secrets(texts[r.doc_id] or "")
+        assert r.base_sha256 == hashlib.sha256(",".join(shown).encode()).hexdigest()
+        assert set(shown) <= set(r.spans.split(","))
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s.startswith(k) for s in shown) for k in ("assign", "access", "hex"))
