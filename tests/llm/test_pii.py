@@ -25,6 +25,25 @@ def test_each_entity_changes_and_keeps_its_shape(make_docs):
         assert kept in text
 
 
+def test_a_person_stays_one_person(make_docs):
+    (text, n), (other, _) = replaced(make_docs, "Mr. John Smith came. Mr. Smith sat; Smith left John's Smithy.", "Frau Smith")
+    assert n == 4
+    first, last, again, bare, john = re.fullmatch(
+        r"Mr\. (\p{Lu}\p{Ll}+) (\p{Lu}\p{Ll}+) came\. Mr\. (\w+) sat; (\w+) left (\w+)'s Smithy\.".replace(
+            "\\p{Lu}\\p{Ll}+", "[A-Z][a-z]+"), text).groups()
+    assert last == again == bare == other.removeprefix("Frau ") and first == john
+    assert last != "Smith" and first != "John" and (first[-1], last[-1]) == ("n", "h")
+
+
+def test_check_digits_stay_as_they_were(spark):
+    """Made-up numbers, one in ten with a right check digit."""
+    cards = spark.range(4_000_000_000_000_000, 4_000_000_000_002_000).select(F.col("id").cast("string").alias("old"))
+    rows = cards.select("old", pii.surrogate(F.col("old"), "k").alias("new")).select(
+        "new", F.expr("luhn_check(old)").alias("was"), F.expr("luhn_check(new)").alias("now")).collect()
+    assert all(r.was == r.now for r in rows) and sum(r.was for r in rows) == 200
+    assert len({r.new for r in rows}) == 2000
+
+
 def test_phone_numbers_without_separators_keep_only_the_country_code(make_docs):
     for code, rest in (("+1", "4155552671"), ("+49", "15112345678"), ("+351", "912345678")):
         (text, n), = replaced(make_docs, f"call {code}{rest} now")
