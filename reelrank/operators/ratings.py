@@ -7,7 +7,7 @@ share of all rows costs no more than its partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import (rejection_reason, row_checks_pass, split_bucket,
@@ -61,6 +61,22 @@ def current_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return latest_per_pair(valid_ratings(ratings, movies))
 
 
+def rating_periods(rows: DataFrame) -> DataFrame:
+    """Every period in which one valid rating was a pair's current one.
+
+    A period starts when a row arrives that comes after all earlier ones by the rule of
+    :func:`latest_per_pair`, and ends (``valid_to``, null for the last) when the next
+    starts.  At any time the open periods are the current-ratings table of that time.
+    """
+    arrived = (rows.groupBy("user_id", "movie_id", "ingested_at")
+               .agg(F.max(F.struct("rated_at", "ingested_at", "rating")).alias("_row")))
+    by_arrival = Window.partitionBy("user_id", "movie_id").orderBy("ingested_at")
+    best = F.max("_row").over(by_arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (arrived.withColumn("_best", best).where("_row = _best")
+            .select("user_id", "movie_id", "_row.rating", "_row.rated_at", F.col("ingested_at").alias("valid_from"),
+                    F.lead("ingested_at").over(by_arrival).alias("valid_to")))
+
+
 def merge_into_current(current: DataFrame, batch: DataFrame, movies: DataFrame) -> DataFrame:
     """Upsert a batch of rating-log rows into a current-ratings table.
 

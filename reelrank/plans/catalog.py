@@ -60,6 +60,8 @@ JOBS: dict[str, Job] = {
     "recommend_for_all_users": models.recommend_for_all_users,
     "recommend_for_new_users": models.recommend_for_new_users,
     "top_n_quality": models.top_n_quality,
+    "current_ratings_history": rating_log.current_ratings_history,
+    "movies_watched_next": views.movies_watched_next,
     "recommend_from_views": views.recommend_from_views,
     "recommend_like_favourites": alike.recommend_like_favourites,
     "similar_movies_by_ratings": alike.similar_movies_by_ratings,

@@ -183,3 +183,9 @@ def unseen_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return (_requested_users(spark, base_dir).join(rated, on="user_id")
             .select("query_id", F.col("n_rated").cast("long"),
                     (F.lit(n_movies) - F.col("n_rated")).cast("long").alias("n_candidates")))
+
+
+def current_ratings_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every past state of the current-ratings table, to rebuild the training data of earlier models."""
+    out = output_dir(spark, "current_ratings_history", base_dir)
+    return store(R.rating_periods(valid(spark, base_dir)), f"{out}/history")
