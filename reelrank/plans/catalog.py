@@ -74,4 +74,8 @@ JOBS: dict[str, Job] = {
     "item_popularity_report": popularity.item_popularity_report,
     "user_activity_histogram": rating_log.user_activity_histogram,
     "recommend_popular_for_unknown_users": popularity.recommend_popular_for_unknown_users,
+    "suggest_titles": content.suggest_titles,
+    "explain_recommendations": alike.explain_recommendations,
+    "answer_user_requests": models.answer_user_requests,
+    "recommend_new_users_with_tuned_settings": models.recommend_new_users_with_tuned_settings,
 }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import content as C
 from reelrank.operators import titles as TT
+from reelrank.operators.spelling import closest_titles, plain_form
 from reelrank.functions.text import combine_metadata as combine
 from reelrank.plans.common import output_dir, store, table
 from reelrank.plans.materialize import input_key, is_complete, mark_complete, materialized
@@ -19,6 +20,7 @@ from reelrank.stored import written
 # Pair rows one similarity batch may produce; the catalog job splits its query
 # side into as many batches as the estimated self-join size needs.
 ROWS_PER_BATCH = 50_000_000
+SUGGESTIONS = 5
 
 
 def _terms(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
@@ -75,10 +77,10 @@ def _similar_for_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     lookups = TT.lookup_titles(table(spark, base_dir, "title_queries"), content)
     resolved = (lookups.where(F.col("movie_id").isNotNull() & (F.col("title") != ""))
                 .select("query_id", "movie_id"))
-    units = C.unit_features(fitted_features(spark, base_dir))
+    vectors = C.as_vectors(C.unit_features(fitted_features(spark, base_dir)))
     queries = resolved.select(F.col("movie_id").alias("query_movie_id")).distinct()
     fillers = C.lowest_ids(content, C.DEFAULT_K + 1)
-    top = C.top_k_similar(units, queries, fillers, C.DEFAULT_K)
+    top = C.top_k_similar(vectors, queries, fillers, C.DEFAULT_K)
     meta = content.select("movie_id", F.col("original_title").alias("title"), "genres")
     return (resolved.withColumnRenamed("movie_id", "query_movie_id")
             .join(top, on="query_movie_id").join(meta, on="movie_id")
@@ -103,23 +105,26 @@ def export_similar_movies_json(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_movies_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 most similar movies of every catalog movie, written batch by batch.
 
-    The query side is split into as many batches as the estimated self-join
-    size needs.  Each batch is marked complete after it is written, so a rerun
+    The query side is split into as many batches as the number of joined rows
+    needs.  Each batch is marked complete after it is written, so a rerun
     over the same catalog skips finished batches.
     """
     content = table(spark, base_dir, "movie_content")
     key = input_key(content, table(spark, base_dir, "stop_words"))
-    units = C.unit_features(fitted_features(spark, base_dir, key))
+    features = fitted_features(spark, base_dir, key)
     fillers = C.lowest_ids(content, C.DEFAULT_K + 1)
-    batches = C.batch_count(units, ROWS_PER_BATCH)
+    batches = C.batch_count(C.feature_column(features), ROWS_PER_BATCH)
     out = job_dir(spark, "similar_movies_catalog", key, batches, C.DEFAULT_K)
     ids = content.select(F.col("movie_id").alias("query_movie_id"))
+    vectors, lists = None, {}
     for b in range(batches):
         part = f"{out}/neighbours/batch={b}"
         if is_complete(spark, f"{out}/done/batch_{b}"):
             continue
         queries = ids.where(F.pmod(F.xxhash64("query_movie_id"), F.lit(batches)) == b)
-        C.top_k_similar(units, queries, fillers, C.DEFAULT_K).write.mode("overwrite").parquet(part)
+        if vectors is None:
+            vectors = C.as_vectors(C.unit_features(features))
+        C.top_k_similar(vectors, queries, fillers, lists=lists).write.mode("overwrite").parquet(part)
         mark_complete(spark, f"{out}/done/batch_{b}")
     return spark.read.parquet(f"{out}/neighbours").drop("batch")
 
@@ -141,6 +146,17 @@ def title_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return TT.title_status(title_lookup(spark, base_dir))
 
 
+def suggest_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """'Did you mean': the five catalog titles spelled most like each requested title that the catalog lacks."""
+    requests = title_lookup(spark, base_dir)
+    asked = (requests.where(TT.title_missing()).select("query_id", plain_form(F.col("title")).alias("form"))
+             .where("form != ''"))
+    asked = written(asked, "missing-titles")
+    catalog = table(spark, base_dir, "movie_content").select("movie_id", F.col("original_title").alias("title"))
+    closest = closest_titles(asked.select("form").distinct(), catalog, SUGGESTIONS)
+    return asked.join(closest, "form").select("query_id", "rank", "movie_id", "title", "edits")
+
+
 def duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles shared by several content ids, which make lookups ambiguous, and the id a lookup picks."""
     return TT.duplicate_titles(table(spark, base_dir, "movie_content"))

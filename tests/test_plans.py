@@ -48,4 +48,4 @@ def test_top_k_cuts_are_applied_before_the_shuffle(spark, base):
 
     units = C.unit_features(content.fitted_features(spark, base))
     queries = units.select(F.col("movie_id").alias("query_movie_id")).distinct()
-    assert "WindowGroupLimit" in plan_text(C.top_k_similar(units, queries, [1, 2], 20))
+    assert "WindowGroupLimit" in plan_text(C.top_k_similar(C.as_vectors(units), queries, [1, 2], 20))
