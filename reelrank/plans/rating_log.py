@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.operators import ratings as R
-from reelrank.plans.common import current, output_dir, split_current, store, table, valid
+from reelrank.plans.common import output_dir, split_current, store, table, valid
+from reelrank.plans.materialize import input_key
+from reelrank.plans.rating_store import merge_new_files
+from reelrank.session import job_dir
 from reelrank.sources.files import read_csv, write_csv
-from reelrank.sources.tables import SCHEMAS
+from reelrank.sources.tables import SCHEMAS, table_path
 
 
 def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,10 +50,12 @@ def quarantined_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_rating_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the log into the current-ratings table (latest rating per user and movie).
 
-    The table is written once per distinct log and catalog content and reused
-    by every job that reads current ratings.
+    Rows that arrived since the last run only cost a rewrite of their users' buckets.
+    A changed catalog makes other rows valid, so it gets a table of its own.
     """
-    return current(spark, base_dir)
+    movies = table(spark, base_dir, "movies")
+    root = job_dir(spark, "rating-store", base_dir, input_key(R.catalog_ids(movies)))
+    return merge_new_files(spark, table_path(base_dir, "movie_ratings"), movies, root)
 
 
 def user_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
