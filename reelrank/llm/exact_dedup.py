@@ -5,7 +5,8 @@ compared.  That happens in three stages: inside each task, then in groups
 salted by the task's number, then over all salts.  Each stage groups by the
 whole normalised text beside its digest, so texts are only ever merged when all
 their characters agree.  A text with any number of copies reaches the last
-stage as one row per salt.
+stage as one row per salt.  Its rows don't meet in one task afterwards either, when each
+looks up its group: the few very large groups go to where the rows are.
 """
 
 from __future__ import annotations
@@ -17,9 +18,19 @@ from reelrank.llm.text import free_name, without_space
 from reelrank.stored import written
 
 SALTS = 64
+# Rows of one text beyond which they stay where they are when they look up their group.
+# There is at most one such text for each million documents, so all of them can be broadcast.
+LARGE_GROUP = 1_000_000
 
 
-def mark_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
+def _with_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, how: str, large: int) -> DataFrame:
+    """``rows`` joined with ``groups`` ("inner" or "left"), without gathering the rows of any large group."""
+    hot = F.broadcast(groups.where(F.col(size) > large))
+    others = rows.join(hot.select(*keys), keys, "left_anti").join(groups.where(F.col(size) <= large), keys, how)
+    return rows.join(hot, keys).unionByName(others)
+
+
+def mark_copies(docs: DataFrame, salts: int = SALTS, large: int = LARGE_GROUP) -> DataFrame:
     """Finds the row that stands for each group of equal texts: one row per row of ``docs``.
 
     Texts are equal when they agree after white space is deleted; a null text
@@ -33,8 +44,9 @@ def mark_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     rows = written(docs.select("doc_id", content.alias("_content"), F.xxhash64("text").alias("text_hash"))
                    .select("doc_id", "text_hash", F.sha2("_content", 256).alias("text_sha256"),
                            F.xxhash64("_content").alias("_check")), "text-digests")
-    frequent = rows.groupBy("text_sha256").count().where("count > 1")
-    candidates = rows.join(frequent, "text_sha256", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
+    frequent = written(rows.groupBy("text_sha256").count().where("count > 1"), "repeated-digests")
+    candidates = (_with_groups(rows.select("doc_id", "text_sha256"), frequent, ["text_sha256"], "count", "inner", large)
+                  .select(F.col("doc_id").alias("_id")).distinct())
 
     best = F.struct(F.length(F.coalesce("text", F.lit(""))).alias("n_code_points"), (-F.col("doc_id")).alias("minus_id"))
     salted = (docs.join(candidates, docs["doc_id"].eqNullSafe(candidates["_id"]), "left_semi")
@@ -47,7 +59,7 @@ def mark_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
                       (-F.col("_best.minus_id")).alias("keep_id"), F.col("_n").alias("group_size")))
     # The rows find their group by two digests: other content would have to agree in both.
     grouped = F.col("group_size").isNotNull()
-    return (rows.join(written(groups, "copy-groups"), ["text_sha256", "_check"], "left")
+    return (_with_groups(rows, written(groups, "copy-groups"), ["text_sha256", "_check"], "group_size", "left", large)
             .withColumn("keep_id", F.when(grouped, F.col("keep_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "keep_id", F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "text_hash"))
