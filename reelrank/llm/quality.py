@@ -4,7 +4,8 @@ Two histograms describe a document: its characters by class, and its common
 words one by one.  The same histograms, over all documents of a language, are
 that language's reference.  A document is rejected when its
 Jensen-Shannon distance to every reference is large.  Short texts are too noisy
-for that and only meet the base rules: a least number of words, and a largest
+for that, and texts labelled with a language that has no reference can't be judged by
+others': both only meet the base rules, a least number of words and a largest
 share of words in repeated five-word windows.
 """
 
@@ -172,7 +173,8 @@ def judge(measured: DataFrame, references: dict[str, tuple[list[float], list[flo
     q = F.col("_quality")
     far = ((q["character_distance"] > rules.most_character_distance)
            & (q["word_distance"] > rules.most_word_distance)
-           & (q["n_words"] >= rules.least_words_for_distance))
+           & (q["n_words"] >= rules.least_words_for_distance)
+           & (F.col("lang").isNull() | F.col("lang").isin(*references)))
     return (measured
             .withColumn("_quality", F.struct("_quality.*", *[d.alias(name) for name, d in near.items()]))
             .withColumn("_quality", F.struct(

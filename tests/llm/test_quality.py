@@ -60,3 +60,14 @@ def test_filter_keeps_columns_and_takes_an_empty_table(documents, make_docs):
     kept = quality.good_documents(documents)
     assert kept.columns == documents.columns and 0 < kept.count() < documents.count()
     assert quality.good_documents(make_docs([])).count() == 0
+
+
+def test_a_language_without_reference_only_meets_the_base_rules(spark, documents):
+    from pyspark.sql import functions as F
+    # A made-up text in Polish capitals, far from every reference, under three labels.
+    polish = " ".join(f"SLOWO{chr(65 + i % 24)}{chr(65 + i // 24)}" for i in range(80))
+    rows = spark.createDataFrame([(-1, polish, "pl"), (-2, polish, None), (-3, polish, "en"), (-4, "SLOWO", "pl")],
+                                 "doc_id long, text string, lang string")
+    docs = documents.select("doc_id", "text", "lang").unionByName(rows)
+    kept = {r.doc_id for r in quality.good_documents(docs).where(F.col("doc_id") < 0).collect()}
+    assert kept == {-1}
