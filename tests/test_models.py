@@ -93,3 +93,9 @@ def test_grid_search_resumes_and_flags_the_best_cell(spark, base, monkeypatch):
     assert len(best) == 1 and best[0]["rmse"] == min(r["rmse"] for r in rows)
     model = tuning.load_best(best_path)
     assert model.rank == best[0]["rank"]
+
+
+def test_factor_model_shuffles_little_for_large_logs(spark):
+    assert als.blocks_for(60_000_000) == als.DEFAULT_BLOCKS
+    # Shuffle files of finished iterations go during the fit, not after it.
+    assert als.estimator(als.AlsParams()).getCheckpointInterval() < als.SERVED_ITERATIONS / 2
