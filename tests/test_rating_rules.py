@@ -96,3 +96,18 @@ def test_random_split_is_disjoint_and_complete(spark):
     assert sum(len(v) for v in keys.values()) == 3000
     assert len(keys["train"] | keys["validation"] | keys["test"]) == 3000
     assert 0.5 < len(keys["train"]) / 3000 < 0.7
+
+
+def test_rows_of_a_very_active_user_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    log = spark.range(4000).select(F.lit(7).cast("long").alias("user_id"), F.col("id").alias("movie_id"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        kept = R.active_user_rows(log, 500)
+        assert kept.columns == log.columns and kept.count() == 4000
+        assert max(r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()) < 2000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
