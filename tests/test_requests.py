@@ -7,6 +7,7 @@ import unicodedata
 
 import pytest
 
+from reelrank.operators import titles
 from reelrank.operators.spelling import closest_titles, plain_form
 from reelrank.plans import alike, content, models
 from tests.conftest import data_root
@@ -57,6 +58,21 @@ def test_suggestions_equal_comparing_every_title(spark):
     assert closest_titles(asked.limit(0), frame, 5).count() == 0
 
 
+def test_titles_are_compared_in_as_many_tasks_as_the_pairs_need(spark, monkeypatch):
+    monkeypatch.setattr(titles, "PAIRS_PER_TASK", 100)
+    asked = spark.createDataFrame([(f"film {i}",) for i in range(50)], "form string")
+    catalog = spark.createDataFrame([(i, f"Film {i}x") for i in range(60)], "movie_id long, title string")
+    context = spark.sparkContext
+    context.setJobGroup("suggestions", "suggestions")
+    try:
+        assert closest_titles(asked, catalog, 3).count() == 150
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("suggestions") for s in tracker.getJobInfo(j).stageIds]
+    assert 30 in {s.numTasks for s in stages if s}
+
+
 def test_only_missing_titles_get_suggestions(spark, sf0001):
     missing = {r.query_id for r in content.title_status(spark, sf0001).where("status != 'found'").collect()}
     asked = {r.query_id: form_of(r.title) for r in spark.read.parquet(f"{sf0001}/title_queries.parquet").collect()
@@ -71,8 +87,8 @@ def test_reasons_are_the_favourite_with_the_highest_score(spark, sf0001):
     lists = models.recommend_for_known_users(spark, sf0001)
     assert sorted(r[:5] for r in rows) == sorted(tuple(r) for r in lists.collect())
     vectors = {}
-    for r in alike.C.feature_column(alike.C.unit_features(content.fitted_features(spark, sf0001))).collect():
-        vectors.setdefault(r.movie_id, {})[r.feature] = r.u
+    for r in alike.C.as_vectors(alike.C.unit_features(content.fitted_features(spark, sf0001))).collect():
+        vectors.setdefault(r.id, {})[r.feature] = r.u
     described = {r.movie_id for r in spark.read.parquet(f"{sf0001}/movie_content.parquet").collect()}
     users = {r.query_id: r.user_id for r in spark.read.parquet(f"{sf0001}/user_queries.parquet").collect()}
     rated = {}
