@@ -43,6 +43,13 @@ def test_latest_rating_wins_and_late_rows_never_replace_newer(spark):
     assert got == {(1, 10): (3.0, ts(6)), (2, 11): (1.5, ts(1))}
 
 
+def test_rows_are_sorted_by_pair_only_after_the_shuffle(spark, capsys):
+    R.latest_per_pair(frame(spark, [(1, 10, 2.0, ts(5), ts(5))])).explain()
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" in after and "Sort" in after
+    assert "Aggregate" not in before and "Sort" not in before
+
+
 def test_merging_in_any_split_and_twice_gives_the_same_table(spark):
     movies = spark.createDataFrame(MOVIES, "movie_id long, title string, genres string")
     rows = [(u, m, float(r), ts(d), ts(d + lag)) for u, m, r, d, lag in
