@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelrank.operators import ratings as R
+from reelrank.plans.common import current
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -118,3 +119,7 @@ def test_rows_of_a_very_active_user_are_spread_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_stored_current_ratings_hold_no_times(spark, sf0001):
+    assert current(spark, sf0001).columns == ["user_id", "movie_id", "rating"]
