@@ -8,6 +8,7 @@ import unicodedata
 import pytest
 
 from reelrank.operators import titles
+from reelrank.operators.neighbours import packed
 from reelrank.operators.spelling import closest_titles, plain_form
 from reelrank.plans import alike, content, models
 from tests.conftest import data_root
@@ -137,3 +138,10 @@ def test_requests_on_tables_with_odd_rows(spark):
     base = os.path.join(data_root(), "odd")
     for job in (content.suggest_titles, alike.explain_recommendations, models.answer_user_requests):
         assert job(spark, base).count() > 0
+
+
+def test_a_taste_profile_is_the_mean_of_the_favourites(spark):
+    units = spark.createDataFrame([(1, 7, 0.6), (1, 8, 0.8), (2, 7, 1.0)], "id long, feature long, u double")
+    favourites = spark.createDataFrame([(5, 1), (5, 2), (6, 1)], "user_id long, movie_id long")
+    found = {(r.query_id, r.feature): r.uq for r in alike.taste_profiles(favourites, packed(units)).collect()}
+    assert found == {(5, 7): 0.8, (5, 8): 0.4, (6, 7): 0.6, (6, 8): 0.8}
