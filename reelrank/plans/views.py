@@ -35,7 +35,7 @@ def recommend_from_views(spark: SparkSession, base_dir: str) -> DataFrame:
     served = requests.join(counts.select("user_id").distinct(), "user_id", "left_semi")
     if served.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, movie_id long, title string, score float")
-    model = fitted_model(spark, counts, als.AlsParams(blocks=als.blocks_for(counts.count()), confidence=1.0))
+    model = fitted_model(spark, counts, als.AlsParams(confidence=1.0).for_size(counts.count()))
     store(als.factors_long(model), f"{out}/factors")
     known = counts.select("user_id", "movie_id").union(table(spark, base_dir, "movie_ratings").select("user_id", "movie_id"))
     seen = known.join(served.select("user_id").distinct(), "user_id", "left_semi").distinct()

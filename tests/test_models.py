@@ -99,3 +99,9 @@ def test_factor_model_shuffles_little_for_large_logs(spark):
     assert als.blocks_for(60_000_000) == als.DEFAULT_BLOCKS
     # Shuffle files of finished iterations go during the fit, not after it.
     assert als.estimator(als.AlsParams()).getCheckpointInterval() < als.SERVED_ITERATIONS / 2
+
+
+def test_large_logs_have_few_blocks_of_movies():
+    assert als.AlsParams().for_size(5_000_000) == als.AlsParams()
+    large = als.estimator(als.AlsParams().for_size(300_000_000))
+    assert (large.getNumUserBlocks(), large.getNumItemBlocks()) == (10, 6)
