@@ -105,3 +105,13 @@ def test_large_logs_have_few_blocks_of_movies():
     assert als.AlsParams().for_size(5_000_000) == als.AlsParams()
     large = als.estimator(als.AlsParams().for_size(300_000_000))
     assert (large.getNumUserBlocks(), large.getNumItemBlocks()) == (10, 6)
+
+
+def test_grid_cells_of_large_logs_have_few_blocks_of_movies(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(als, "FEW_RATINGS", 5)
+    rows = spark.createDataFrame([(u, m, float(1 + (u + m) % 5)) for u in range(1, 9) for m in range(1, 5)],
+                                 "user_id long, movie_id long, rating double")
+    used, fit = [], als.fit
+    monkeypatch.setattr(als, "fit", lambda rows, params, **k: used.append(params.movie_blocks) or fit(rows, params, **k))
+    tuning.run_grid(rows, rows, str(tmp_path / "grid"), ranks=(2,), regs=(0.1,), max_iter=1)
+    assert used == [als.LARGE_SET_MOVIE_BLOCKS]
